@@ -113,3 +113,26 @@ def score_label(score: str | Column = "score") -> Column:
     for i, name in enumerate(SCORE_LABELS, start=1):
         expr = F.when(s == i, F.lit(name)) if expr is None else expr.when(s == i, F.lit(name))
     return expr
+
+
+_SCALE = 10 ** 18
+
+
+def round2_mean(x: str | Column, nan_as_zero: bool = False) -> Column:
+    """Aggregate: round2 of the mean of the non-NULL values, independent of summation order.
+
+    Each double enters the sum as its shortest decimal form at 18 places, the
+    sum is an exact decimal integer, and the half-up rounding to two places is
+    an exact integer division.  The result therefore does not depend on how
+    Spark partitions or orders the rows, which a floating-point ``avg`` does
+    for means that sit on a rounding tie.  ``nan_as_zero`` counts NaN as 0
+    (the caller decides what a NaN means for the group).
+    """
+    v = col_of(x)
+    if nan_as_zero:
+        v = F.when(F.isnan(v), F.lit(0.0)).otherwise(v)
+    scaled = (v.cast("decimal(38,18)") * F.lit(_SCALE).cast("decimal(19,0)")).cast("decimal(38,0)")
+    n = F.count(v).cast("decimal(38,0)")
+    numerator = F.sum(scaled) * F.lit(100).cast("decimal(3,0)") + n * F.lit(_SCALE // 2).cast("decimal(18,0)")
+    quotient = F.call_function("div", numerator, n * F.lit(_SCALE).cast("decimal(19,0)"))
+    return quotient / F.lit(100.0)

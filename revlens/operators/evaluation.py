@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.columns import round2
+from revlens.functions.columns import round2_mean
 from revlens.functions.strategies import STRATEGY_CODES
 
 
@@ -24,11 +24,12 @@ def metrics(comparison: DataFrame, strategy: str) -> DataFrame:
 
 def _wide_product_averages(ratings_all: DataFrame, group: list[str], compat: bool = False) -> DataFrame:
     """Mean stars and the mean of each strategy's ratings per group, in one aggregation."""
-    aggs = [round2(F.avg("overall")).alias("avg_overall")]
+    aggs = [round2_mean("overall").alias("avg_overall")]
     for c in STRATEGY_CODES:
-        avg = round2(F.avg(c))
         if compat:
-            avg = F.when(F.bool_or(F.isnan(c)), F.lit(0.0)).otherwise(avg)
+            avg = F.when(F.bool_or(F.isnan(c)), F.lit(0.0)).otherwise(round2_mean(c, nan_as_zero=True))
+        else:
+            avg = round2_mean(c)
         aggs += [F.count(c).alias(f"_n_{c}"), avg.alias(f"_avg_{c}")]
     return ratings_all.groupBy(*group).agg(*aggs)
 

@@ -10,18 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.columns import round2
+from revlens.functions.columns import round2, round2_mean
 
 
 def product_avg_stars(cleaned: DataFrame) -> DataFrame:
     return (cleaned.groupBy("asin")
-            .agg(F.count(F.lit(1)).alias("n_reviews"), round2(F.avg("overall")).alias("avg_overall")))
+            .agg(F.count(F.lit(1)).alias("n_reviews"), round2_mean("overall").alias("avg_overall")))
 
 
 def product_avg_rating(rated: DataFrame, rating: str = "predicted") -> DataFrame:
     """Mean of the non-NULL ratings per product; products without any drop out."""
     return (rated.groupBy("asin")
-            .agg(F.count(rating).alias("n_rated"), round2(F.avg(rating)).alias("avg_predicted"))
+            .agg(F.count(rating).alias("n_rated"), round2_mean(rating).alias("avg_predicted"))
             .filter(F.col("n_rated") > 0))
 
 
@@ -35,12 +35,12 @@ def product_stats(rated: DataFrame, rating: str = "predicted", compat: bool = Fa
     r = F.col(rating)
     if compat:
         poisoned = F.bool_or(F.isnan(r))
-        avg_pred = F.when(poisoned, F.lit(0.0)).otherwise(round2(F.avg(r)))
+        avg_pred = F.when(poisoned, F.lit(0.0)).otherwise(round2_mean(r, nan_as_zero=True))
     else:
-        avg_pred = round2(F.avg(r))
+        avg_pred = round2_mean(r)
     return (rated.groupBy("asin")
             .agg(F.count(F.lit(1)).alias("n_reviews"), F.count(r).alias("n_rated"),
-                 round2(F.avg("overall")).alias("avg_overall"), avg_pred.alias("avg_predicted")))
+                 round2_mean("overall").alias("avg_overall"), avg_pred.alias("avg_predicted")))
 
 
 def product_comparison(stats: DataFrame) -> DataFrame:
