@@ -303,3 +303,28 @@ def year_disagreement(spark: SparkSession, base: str) -> DataFrame:
 def product_rating_gap(spark: SparkSession, base: str, code: str = "np") -> DataFrame:
     """For each product: its mean stars beside the mean rating its text implies."""
     return product_comparison(spark, base, code)
+
+
+# ----------------------------------------------------------------------------- raw deliveries
+
+def land_review_files_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The valid delivered lines as review rows (without writing them anywhere)."""
+    from revlens.sources import lines
+    return lines.land_review_files(tables.read_review_lines(spark, base))
+
+
+def review_line_rejects(spark: SparkSession, base: str) -> DataFrame:
+    from revlens.sources import lines
+    return lines.review_line_rejects(tables.read_review_lines(spark, base))
+
+
+def line_field_report(spark: SparkSession, base: str) -> DataFrame:
+    from revlens.sources import lines
+    return lines.line_field_report(tables.read_review_lines(spark, base))
+
+
+def late_arrivals(spark: SparkSession, base: str, limit_days: int = 30) -> DataFrame:
+    from revlens.sources import lines
+    from revlens.operators.deliveries import late_arrivals as _late
+    delivered = tables.read_review_lines(spark, base)
+    return _late(lines.land_review_files(delivered), delivered, limit_days)
