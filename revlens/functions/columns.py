@@ -118,6 +118,22 @@ def score_label(score: str | Column = "score") -> Column:
 _SCALE = 10 ** 18
 
 
+def scaled_decimal(x: str | Column, nan_as_zero: bool = False) -> Column:
+    """A double as an exact integer: its shortest decimal form times 10**18, as decimal(38,0)."""
+    v = col_of(x)
+    if nan_as_zero:
+        v = F.when(F.isnan(v), F.lit(0.0)).otherwise(v)
+    return (v.cast("decimal(38,18)") * F.lit(_SCALE).cast("decimal(19,0)")).cast("decimal(38,0)")
+
+
+def round2_of_scaled(total: str | Column, count: str | Column) -> Column:
+    """round2(total / count / 10**18) computed exactly: half-up by integer division."""
+    n = col_of(count).cast("decimal(38,0)")
+    numerator = col_of(total) * F.lit(100).cast("decimal(3,0)") + n * F.lit(_SCALE // 2).cast("decimal(18,0)")
+    quotient = F.call_function("div", numerator, n * F.lit(_SCALE).cast("decimal(19,0)"))
+    return F.when(n > 0, quotient / F.lit(100.0))
+
+
 def round2_mean(x: str | Column, nan_as_zero: bool = False) -> Column:
     """Aggregate: round2 of the mean of the non-NULL values, independent of summation order.
 
@@ -129,10 +145,4 @@ def round2_mean(x: str | Column, nan_as_zero: bool = False) -> Column:
     (the caller decides what a NaN means for the group).
     """
     v = col_of(x)
-    if nan_as_zero:
-        v = F.when(F.isnan(v), F.lit(0.0)).otherwise(v)
-    scaled = (v.cast("decimal(38,18)") * F.lit(_SCALE).cast("decimal(19,0)")).cast("decimal(38,0)")
-    n = F.count(v).cast("decimal(38,0)")
-    numerator = F.sum(scaled) * F.lit(100).cast("decimal(3,0)") + n * F.lit(_SCALE // 2).cast("decimal(18,0)")
-    quotient = F.call_function("div", numerator, n * F.lit(_SCALE).cast("decimal(19,0)"))
-    return quotient / F.lit(100.0)
+    return round2_of_scaled(F.sum(scaled_decimal(v, nan_as_zero)), F.count(v))

@@ -328,3 +328,25 @@ def late_arrivals(spark: SparkSession, base: str, limit_days: int = 30) -> DataF
     from revlens.operators.deliveries import late_arrivals as _late
     delivered = tables.read_review_lines(spark, base)
     return _late(lines.land_review_files(delivered), delivered, limit_days)
+
+
+# ----------------------------------------------------------------------------- learned models
+
+def star_bias_baseline(spark: SparkSession, base: str, lam: float = 10.0) -> DataFrame:
+    from revlens.operators import learning
+    from revlens.session import new_work_dir
+    return learning.star_bias_baseline(spark, _cleaned(spark, base), new_work_dir(spark, "star_bias"), lam)
+
+
+def star_classifier(spark: SparkSession, base: str) -> DataFrame:
+    from revlens.operators import learning
+    from revlens.session import new_work_dir
+    train, test = learning.holdout_split(_cleaned(spark, base))
+    return learning.star_classifier(train, test, tables.read_lexicon(spark, base),
+                                    work_dir=new_work_dir(spark, "star_classifier"))
+
+
+def lexicon_weight_learning(spark: SparkSession, base: str) -> DataFrame:
+    from revlens.operators import learning
+    train, _ = learning.holdout_split(_cleaned(spark, base))
+    return learning.learn_lexicon_weights(train, tables.read_lexicon(spark, base))

@@ -120,3 +120,113 @@ def yearly_review_volume(spark: SparkSession, base: str, out_dir: str | None = N
     sinks.write_lines(null_rows.select(F.col("n").cast("string").alias("value")), f"{out}/null_year_count")
     log.info("reviews without a year in their text date: %s", null_rows.first().n)
     return series
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    from py4j.protocol import Py4JJavaError
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except (AnalysisException, Py4JJavaError):
+        return spark.createDataFrame([], schema)
+
+
+def land_delivery(spark: SparkSession, delivered: DataFrame, reviews_dir: str, quarantine_dir: str) -> DataFrame:
+    """Append the valid lines of a delivery to a reviews table once; quarantine the rest once.
+
+    Lines already present in the target (by file_name, line_no) are skipped,
+    so rerunning a delivery, or resuming after a stop, adds nothing twice.
+    Returns the delivery's rows as they stand in the target table.
+    """
+    parsed = line_ops.parse_review_lines(line_ops.distinct_lines(delivered))
+    parsed = _stage(spark, parsed.drop("_v"), f"{reviews_dir}_staging/{uuid.uuid4().hex[:8]}")
+    landed = line_ops.landed_rows(parsed)
+    rejects = line_ops.rejected_rows(parsed)
+    keys = ["file_name", "line_no"]
+    done = _read_or_empty(spark, reviews_dir, landed.schema).select(*keys)
+    landed.join(done, keys, "left_anti").write.mode("append").parquet(reviews_dir)
+    seen = _read_or_empty(spark, quarantine_dir, rejects.schema).select(*keys)
+    rejects.join(seen, keys, "left_anti").write.mode("append").parquet(quarantine_dir)
+    target = spark.read.parquet(reviews_dir)
+    return target.join(delivered.select(*keys).distinct(), keys, "left_semi")
+
+
+def land_review_files(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Land the delivery in ``review_lines`` into a reviews table below ``out_dir``.
+
+    Valid lines go to ``<out>/reviews``, rejected ones with their reason to
+    ``<out>/quarantine``.
+    """
+    out = out_dir or new_work_dir(spark, "land_review_files")
+    return land_delivery(spark, tables.read_review_lines(spark, base), f"{out}/reviews", f"{out}/quarantine")
+
+
+STATS_COLUMNS = ["asin", "n_reviews", "sum_overall"]
+
+
+def product_star_sums(reviews: DataFrame) -> DataFrame:
+    return reviews.groupBy("asin").agg(F.count(F.lit(1)).alias("n_reviews"), F.sum("overall").alias("sum_overall"))
+
+
+def _latest_version(spark: SparkSession, table_dir: str) -> int:
+    """Highest committed version of a versioned table (-1 when there is none)."""
+    marker = _read_or_empty(spark, f"{table_dir}/_commits", "version long")
+    row = marker.agg(F.max("version").alias("v")).first()
+    return -1 if row.v is None else int(row.v)
+
+
+def _commit(spark: SparkSession, table_dir: str, version: int) -> None:
+    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{table_dir}/_commits")
+
+
+def merge_delivery_into_stats(spark: SparkSession, stats_dir: str, delivered: DataFrame) -> DataFrame:
+    """Upsert a delivery's valid lines into the per-product star statistics table.
+
+    The table is versioned below ``stats_dir``: version N+1 is the full outer
+    merge of version N with the per-product sums of the lines not merged
+    before, and the merged line keys are recorded with the version.  A version
+    counts once its commit marker is written, so a stop in between leaves the
+    previous version current and the rerun recomputes the same next version.
+    Merging the same delivery again adds nothing.
+    """
+    keys = ["file_name", "line_no"]
+    current = _latest_version(spark, stats_dir)
+    if current < 0:
+        raise RuntimeError(f"no statistics table at {stats_dir}; create it with init_stats_table")
+    stats = spark.read.parquet(f"{stats_dir}/v={current}/stats")
+    merged_keys = spark.read.parquet(*[f"{stats_dir}/v={v}/lines" for v in range(current + 1)])
+    landed = line_ops.land_review_files(delivered)
+    new = landed.join(merged_keys, keys, "left_anti")
+    new = _stage(spark, new.select(*keys, "asin", "overall"), f"{stats_dir}/v={current + 1}/lines")
+    delta = product_star_sums(new).select("asin", F.col("n_reviews").alias("dn"), F.col("sum_overall").alias("ds"))
+    merged = (stats.join(delta, on=stats["asin"].eqNullSafe(delta["asin"]), how="full")
+              .select(F.coalesce(stats["asin"], delta["asin"]).alias("asin"),
+                      (F.coalesce("n_reviews", F.lit(0)) + F.coalesce("dn", F.lit(0))).alias("n_reviews"),
+                      (F.coalesce("sum_overall", F.lit(0.0)) + F.coalesce("ds", F.lit(0.0))).alias("sum_overall")))
+    merged.write.mode("overwrite").parquet(f"{stats_dir}/v={current + 1}/stats")
+    _commit(spark, stats_dir, current + 1)
+    return read_stats(spark, stats_dir)
+
+
+def init_stats_table(spark: SparkSession, stats_dir: str, cleaned: DataFrame) -> None:
+    """Version 0 of the statistics table: per-product sums over cleaned reviews."""
+    product_star_sums(cleaned).write.mode("overwrite").parquet(f"{stats_dir}/v=0/stats")
+    spark.createDataFrame([], "file_name string, line_no long, asin string, overall double") \
+         .write.mode("overwrite").parquet(f"{stats_dir}/v=0/lines")
+    _commit(spark, stats_dir, 0)
+
+
+def read_stats(spark: SparkSession, stats_dir: str) -> DataFrame:
+    """The current version: asin, n_reviews, sum_overall and avg_overall = round2(sum / n)."""
+    from revlens.functions.columns import round2
+    v = _latest_version(spark, stats_dir)
+    stats = spark.read.parquet(f"{stats_dir}/v={v}/stats")
+    return stats.select("asin", "n_reviews", "sum_overall",
+                        round2(F.col("sum_overall") / F.col("n_reviews")).alias("avg_overall"))
+
+
+def incremental_product_stats_merge(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Build the statistics table from the corpus, then merge the delivery in ``review_lines`` into it."""
+    out = out_dir or new_work_dir(spark, "product_stats")
+    init_stats_table(spark, out, cleaning.clean_reviews(tables.read_reviews(spark, base)))
+    return merge_delivery_into_stats(spark, out, tables.read_review_lines(spark, base))
