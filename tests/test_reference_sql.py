@@ -1,0 +1,44 @@
+"""Every batch job against the DuckDB SQL that states its result."""
+
+import pytest
+
+from revlens.plans import batch, jobs, sql
+from tests import oracle
+
+# Job functions by the name of their reference SQL.
+JOBS = {name: getattr(batch, name) for name in sql.available() if hasattr(batch, name)}
+JOBS.update({
+    "review_year": batch.review_year_job,
+    "land_review_files": batch.land_review_files_rows,
+    "rate_and_evaluate": jobs.rate_and_evaluate,
+    "rate_and_evaluate_labelled": jobs.rate_and_evaluate_labelled,
+    "yearly_review_volume": jobs.yearly_review_volume,
+    "incremental_product_stats_merge": jobs.incremental_product_stats_merge,
+})
+ORDERED = {"yearly_review_volume"}
+CORE = ["clean_reviews", "review_sentences", "sentence_tokens", "sentence_sentiment", "review_ratings_all",
+        "compare_all_strategies", "rate_and_evaluate", "compare_all_strategies_compat", "land_review_files",
+        "review_line_rejects", "reviews_per_year", "latest_sentence_labels"]
+
+
+def _check(spark, base, name):
+    df = JOBS[name](spark, base)
+    rows = df.collect()
+    expected = oracle.duck(base).execute(sql.load(name)).fetchall()
+    columns = [c for c in df.columns if not (name == "land_review_files" and c == "review_id")]
+    diffs = oracle.compare(rows, expected, columns, ordered=name in ORDERED)
+    assert not diffs, f"{name}: " + "; ".join(diffs)
+
+
+def test_every_sql_has_a_job():
+    assert set(sql.available()) <= set(JOBS)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_odd_tables(spark, data_root, name):
+    _check(spark, f"{data_root}/odd", name)
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_sf001(spark, data_root, name):
+    _check(spark, f"{data_root}/sf0.01", name)
