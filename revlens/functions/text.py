@@ -22,9 +22,9 @@ def sentences(text: str | Column) -> Column:
     and empty pieces are dropped.  NULL text gives NULL.
     """
     marked = F.regexp_replace(col_of(text), SENTENCE_END, "$1\n")
-    pieces = F.split(marked, "\n", -1)
-    trimmed = F.transform(pieces, lambda p: F.regexp_replace(p, r"^[ \t\r]+|[ \t\r]+$", ""))
-    return F.filter(trimmed, lambda p: p != F.lit(""))
+    # Trimming the text and every line break's surroundings trims every piece; no lambda needed.
+    trimmed = F.regexp_replace(marked, r"^[ \t\r]+|[ \t\r]+$", "")
+    return F.array_remove(F.split(trimmed, r"[ \t\r]*\n[ \t\r]*", -1), "")
 
 
 def normalized_lower(s: str | Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.columns import score_label
-from revlens.functions.text import sentences, tokens
+from revlens.functions.text import TOKEN_PATTERN, normalized_lower, sentences, tokens
 from revlens.operators.lexicon import lexicon_for_lookup
 
 
@@ -35,13 +35,6 @@ def sentence_tokens(sentence_rows: DataFrame) -> DataFrame:
     return (sentence_rows.select("review_id", "pos", F.posexplode(tokens(F.col("sentence"))).alias("tpos", "token")))
 
 
-def _flat_tokens(text: Column) -> Column:
-    """Array of (pos, token) structs over all sentences of a text, in order."""
-    return F.flatten(F.transform(
-        sentences(text),
-        lambda s, i: F.transform(tokens(s), lambda t: F.struct(i.alias("pos"), t.alias("token")))))
-
-
 def _scores_from_hits(n: Column, hits: Column) -> Column:
     """Per-sentence score array from the matched (pos, weight) hits of a review."""
     def sentence_score(i):
@@ -61,20 +54,30 @@ def score_reviews(reviews: DataFrame, lexicon: DataFrame, keep: Sequence[str] =
     its tokens, 1, 5)``; tokens missing from the lexicon add 0.  A review
     without sentences has ``n = 0`` and an empty array.  ``lookup`` may pass
     an already prepared lexicon (see ``lexicon_for_lookup``).
+
+    The text is put in NFC and lower case once per review and split once;
+    sentence boundaries are ASCII marks and white space, which neither step
+    changes.  After the broadcast lookup only the lexicon hits and one anchor
+    row per review (carrying the kept columns) enter the aggregation.
     """
     lex = lookup if lookup is not None else lexicon_for_lookup(lexicon)
     keep = list(keep)
-    base = reviews.select(F.col(id_col).alias("review_id"), *keep,
-                          F.size(sentences(F.col(text_col))).alias("n"),
-                          _flat_tokens(F.col(text_col)).alias("_toks"))
-    exploded = base.select("review_id", *keep, "n", F.explode_outer("_toks").alias("_t")) \
-                   .select("review_id", *keep, "n", F.col("_t.pos").alias("pos"), F.col("_t.token").alias("token"))
-    matched = exploded.join(lex, on="token", how="left")
+    split = reviews.select(F.col(id_col).alias("review_id"), *keep,
+                           sentences(normalized_lower(F.col(text_col))).alias("_s"))
+    by_sentence = split.select("review_id", *keep, F.size("_s").alias("n"),
+                               F.posexplode_outer("_s").alias("pos", "_sentence"))
+    by_token = by_sentence.select("review_id", *keep, "n", "pos",
+                                  F.posexplode_outer(F.regexp_extract_all("_sentence", F.lit(TOKEN_PATTERN), 0))
+                                  .alias("_k", "token"))
+    anchor = F.coalesce(F.col("pos") == 0, F.lit(True)) & F.coalesce(F.col("_k") == 0, F.lit(True))
+    rows = by_token.select("review_id", *[F.when(anchor, F.col(c)).alias(c) for c in keep],
+                           F.when(anchor, F.col("n")).alias("n"), anchor.alias("_anchor"), "pos", "token")
+    matched = rows.join(lex, on="token", how="left").filter(F.col("_anchor") | F.col("weight").isNotNull())
     hit = F.when(F.col("weight").isNotNull(), F.struct(F.col("pos").cast("int").alias("pos"),
                                                         F.col("weight").alias("weight")))
     folded = matched.groupBy("review_id").agg(
-        *[F.any_value(c).alias(c) for c in keep],
-        F.any_value("n").alias("n"),
+        *[F.first(c, ignorenulls=True).alias(c) for c in keep],
+        F.max("n").alias("n"),
         F.collect_list(hit).alias("_hits"))
     n = F.coalesce(F.col("n"), F.lit(0))
     return folded.select("review_id", *keep, n.alias("n"), _scores_from_hits(n, F.col("_hits")).alias("scores"))
@@ -122,8 +125,8 @@ def unknown_token_frequency(reviews: DataFrame, lexicon: DataFrame, k: int = 100
     """
     from revlens.operators.lexicon import broadcast_if_bounded, clean_lexicon, MAX_BROADCAST_LEXICON_ROWS
     lex = broadcast_if_bounded(clean_lexicon(lexicon).select("token"), MAX_BROADCAST_LEXICON_ROWS)
-    toks = reviews.select("review_id", F.explode(_flat_tokens(F.col(text_col))).alias("_t")) \
-                  .select("review_id", F.col("_t.token").alias("token"))
+    split = reviews.select("review_id", F.explode(sentences(normalized_lower(F.col(text_col)))).alias("_sentence"))
+    toks = split.select("review_id", F.explode(F.regexp_extract_all("_sentence", F.lit(TOKEN_PATTERN), 0)).alias("token"))
     unknown = toks.join(lex, on="token", how="left_anti")
     counts = unknown.groupBy("token").agg(F.count(F.lit(1)).alias("n_occurrences"),
                                           F.countDistinct("review_id").alias("n_reviews"))
