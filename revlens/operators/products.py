@@ -69,11 +69,15 @@ def bayesian_rating(values: DataFrame, value: str) -> DataFrame:
     """Bayesian average per product: (C*m + sum(r)) / (C + count(r)).
 
     m is the mean of all non-NULL values and C the mean count per product
-    that has any.  Both priors come from the per-product sums as scalar
-    subqueries, so the plan needs no join to attach them.
+    that has any.  The per-product sums are checkpointed once (one row per
+    product, in the shared checkpoint folder); both priors are scalar
+    subqueries over that small table, so the plan needs no join to attach
+    them and the reviews are read only once.
     """
+    from revlens.session import checkpoint_root
+    checkpoint_root(values.sparkSession)
     per_product = (values.filter(F.col(value).isNotNull()).groupBy("asin")
-                   .agg(F.count(F.lit(1)).alias("n_reviews"), F.sum(value).alias("_sum")))
+                   .agg(F.count(F.lit(1)).alias("n_reviews"), F.sum(value).alias("_sum"))).checkpoint()
     m = per_product.select(F.sum("_sum") / F.sum("n_reviews")).scalar()
     c = per_product.select(F.sum("n_reviews") / F.count(F.lit(1))).scalar()
     adjusted = (c * m + F.col("_sum")) / (c + F.col("n_reviews"))
