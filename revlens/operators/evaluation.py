@@ -89,3 +89,15 @@ def agreement(lexicon_ratings: DataFrame, model_ratings: DataFrame) -> DataFrame
     return long.groupBy("strategy").agg(F.count(F.lit(1)).alias("n_reviews"),
                                         F.avg(F.abs(F.col("lex") - F.col("model"))).alias("mean_abs_diff"),
                                         corr.alias("correlation"))
+
+
+def product_rating_trend(rated: DataFrame) -> DataFrame:
+    """Per product and text-date year: reviews, mean stars and mean text rating (exact half-up rounding).
+
+    ``rated`` holds asin, year, overall and predicted; rows with a NULL year
+    are left out.  One partially aggregated shuffle by (asin, year).
+    """
+    from revlens.functions.columns import round2_mean as _r2
+    return (rated.filter(F.col("year").isNotNull()).groupBy("asin", "year")
+            .agg(F.count(F.lit(1)).alias("n_reviews"), F.count("predicted").alias("n_rated"),
+                 _r2("overall").alias("avg_overall"), _r2("predicted").alias("avg_predicted")))

@@ -298,11 +298,14 @@ def year_disagreement(spark: SparkSession, base: str) -> DataFrame:
     return trends.year_disagreement(tables.read_reviews(spark, base))
 
 
-# ----------------------------------------------------------------------------- flagship
-
-def product_rating_gap(spark: SparkSession, base: str, code: str = "np") -> DataFrame:
-    """For each product: its mean stars beside the mean rating its text implies."""
-    return product_comparison(spark, base, code)
+def product_rating_trend(spark: SparkSession, base: str, code: str = "np") -> DataFrame:
+    """How each product's stars and text ratings move from year to year."""
+    col = resolve_code(code)
+    cleaned = _cleaned(spark, base).withColumn("year", review_year("reviewTime"))
+    scored = text.score_reviews(cleaned, tables.read_lexicon(spark, base), keep=("asin", "overall", "year"))
+    from revlens.functions.strategies import strategy_column
+    rated = scored.select("asin", "year", "overall", strategy_column(col, "scores").alias("predicted"))
+    return evaluation.product_rating_trend(rated)
 
 
 # ----------------------------------------------------------------------------- raw deliveries
