@@ -19,7 +19,7 @@ LABEL_SCORES = {
     "strongly negative": 1,
 }
 
-# The literal mapping of the original rating job: anything unlisted scores 1.
+# The legacy literal mapping: anything unlisted scores 1.
 COMPAT_LABEL_SCORES = {
     "Strongly Positive": 5,
     "Positive": 4,
@@ -98,7 +98,7 @@ def label_score(label: str | Column = "label") -> Column:
 
 
 def compat_label_score(label: str | Column = "label") -> Column:
-    """Literal label mapping of the original job: exact names, anything else (NULL too) scores 1."""
+    """Legacy literal label mapping: exact names, anything else (NULL too) scores 1."""
     lab = col_of(label)
     expr = None
     for name, score in COMPAT_LABEL_SCORES.items():

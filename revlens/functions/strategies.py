@@ -16,7 +16,7 @@ literals, because the formula *is* the strategy:
          occurrence of the maximum (the last sentence never counts in rest)
 
 An empty array gives NULL for every strategy.  ``compat=True`` reproduces the
-values the original job produced by accident: ``mo`` gives -0.0 for n < 2 and
+legacy values that earlier versions produced by accident: ``mo`` gives -0.0 for n < 2 and
 NaN for n = 2, and ``np`` gives NaN for an empty review.
 """
 

@@ -30,7 +30,7 @@ def product_stats(rated: DataFrame, rating: str = "predicted", compat: bool = Fa
 
     Returns asin, n_reviews, n_rated, avg_overall, avg_predicted (NULL when
     nothing is rated).  With ``compat=True`` a single NaN rating turns the
-    product's average into 0.0, as summing NaN and rounding did originally.
+    product's average into 0.0, the legacy result of summing NaN and rounding.
     """
     r = F.col(rating)
     if compat:

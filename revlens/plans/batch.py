@@ -207,7 +207,7 @@ def rate_and_evaluate_labelled_metrics(spark: SparkSession, base: str, code: str
 
 
 def compare_all_strategies_compat(spark: SparkSession, base: str) -> DataFrame:
-    """All seven strategies from model labels with the original job's literal behaviour.
+    """All seven strategies from model labels with the legacy literal behaviour.
 
     Only cleaned reviews that have labels count; labels map literally, mo
     keeps its -0.0 and NaN values, and one NaN turns a product's mean into 0.0.

@@ -1,4 +1,4 @@
-"""End-to-end jobs that write their outputs, in the layout of the original jobs.
+"""End-to-end jobs that write their outputs in the legacy text layout.
 
 ``evaluate_and_write`` is the rating-evaluation job: given rated reviews
 (asin, overall, predicted) it writes

@@ -1 +1 @@
-"""Text sinks in the layout of the original rating and charting jobs."""
+"""Text sinks in the legacy layout of the rating and yearly-volume outputs."""

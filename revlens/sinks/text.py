@@ -1,6 +1,6 @@
 """Writers of the text outputs of the rating and yearly-volume jobs.
 
-Lines render values as the original job printed its tuples: doubles in Java's
+Lines render values in the legacy tuple format: doubles in Java's
 shortest form (``4.0``, ``3.6666666666666665``, ``1.0E-4``), nested pairs in
 parentheses.  Every writer overwrites its folder, so a rerun after a stop
 replaces the output instead of appending to it.

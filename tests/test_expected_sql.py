@@ -5,7 +5,7 @@ import pytest
 from revlens.plans import batch, jobs, sql
 from tests import oracle
 
-# Job functions by the name of their reference SQL.
+# Job functions by the name of their expected SQL.
 JOBS = {name: getattr(batch, name) for name in sql.available() if hasattr(batch, name)}
 JOBS.update({
     "review_year": batch.review_year_job,
