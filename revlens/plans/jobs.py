@@ -134,20 +134,28 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 def land_delivery(spark: SparkSession, delivered: DataFrame, reviews_dir: str, quarantine_dir: str) -> DataFrame:
     """Append the valid lines of a delivery to a reviews table once; quarantine the rest once.
 
-    Lines already present in the target (by file_name, line_no) are skipped,
-    so rerunning a delivery, or resuming after a stop, adds nothing twice.
-    Returns the delivery's rows as they stand in the target table.
+    Both tables are partitioned by arrival day.  Lines already present in the
+    target (by file_name, line_no) are skipped, so rerunning a delivery, or
+    resuming after a stop, adds nothing twice; the check reads only the
+    partitions of the days the delivery spans.  Landed ids are verified to be
+    unique within the delivery.  Returns the delivery's rows as they stand in
+    the target table.
     """
-    parsed = line_ops.parse_review_lines(line_ops.distinct_lines(delivered))
-    parsed = _stage(spark, parsed.drop("_v"), f"{reviews_dir}_staging/{uuid.uuid4().hex[:8]}")
-    landed = line_ops.landed_rows(parsed)
-    rejects = line_ops.rejected_rows(parsed)
     keys = ["file_name", "line_no"]
-    done = _read_or_empty(spark, reviews_dir, landed.schema).select(*keys)
-    landed.join(done, keys, "left_anti").write.mode("append").parquet(reviews_dir)
-    seen = _read_or_empty(spark, quarantine_dir, rejects.schema).select(*keys)
-    rejects.join(seen, keys, "left_anti").write.mode("append").parquet(quarantine_dir)
-    target = spark.read.parquet(reviews_dir)
+    day = F.to_date(F.col("arrived_at")).alias("arrival_day")
+    parsed = line_ops.parse_review_lines(line_ops.distinct_lines(delivered)).drop("_v")
+    parsed = _stage(spark, parsed.withColumn("arrival_day", day), f"{reviews_dir}_staging/{uuid.uuid4().hex[:8]}")
+    landed = line_ops.landed_rows(parsed).join(parsed.select(*keys, "arrival_day"), keys)
+    rejects = line_ops.rejected_rows(parsed).withColumn("arrival_day", day)
+    clash = landed.groupBy("review_id").count().filter(F.col("count") > 1).limit(1).count()
+    if clash:
+        raise RuntimeError("two delivered lines hash to the same review_id; land them in separate deliveries")
+    # The delivery spans few arrival days; naming them lets the scan skip every other partition.
+    days = [r.arrival_day for r in parsed.select("arrival_day").distinct().collect()]
+    for rows, target in ((landed, reviews_dir), (rejects, quarantine_dir)):
+        done = _read_or_empty(spark, target, rows.schema).filter(F.col("arrival_day").isin(days)).select(*keys)
+        rows.join(done, keys, "left_anti").write.mode("append").partitionBy("arrival_day").parquet(target)
+    target = spark.read.parquet(reviews_dir).drop("arrival_day")
     return target.join(delivered.select(*keys).distinct(), keys, "left_semi")
 
 
