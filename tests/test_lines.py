@@ -10,7 +10,7 @@ GOOD = '{"reviewerID": "A1", "asin": "B01", "overall": 4, "reviewText": "Nice.",
 # Made-up delivery lines, valid and broken in every way the rules name.
 CASES = [
     (1, GOOD, None),
-    (2, "﻿" + GOOD.replace('"A1"', '"A2"') + "\r", None),
+    (2, "\ufeff" + GOOD.replace('"A1"', '"A2"') + "\r", None),
     (3, GOOD.replace('"overall": 4', '"overall": "4.0"'), "bad_stars"),
     (4, GOOD.replace('"overall": 4', '"overall": 6'), "bad_stars"),
     (5, GOOD.replace('"overall": 4, ', ''), "bad_stars"),
