@@ -182,7 +182,7 @@ def learn_lexicon_weights(train: DataFrame, given: DataFrame, min_reviews: int =
                             F.array_distinct(F.flatten(F.transform(
                                 sentences(F.col("reviewText")),
                                 lambda s: tokens(s)))).alias("toks"))
-    stats = (per_review.select("overall", F.explode("toks").alias("token"))
+    stats = (per_review.select("overall", F.explode_outer("toks").alias("token")).filter(F.col("token").isNotNull())
              .groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s"))
              .filter(F.col("n") >= min_reviews))
     shrunk = (F.col("s") + F.lit(shrink * mu)) / (F.col("n") + F.lit(shrink)) - F.lit(mu)

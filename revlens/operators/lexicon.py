@@ -40,6 +40,11 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def lexicon_for_lookup(lexicon: DataFrame, max_rows: int = MAX_BROADCAST_LEXICON_ROWS) -> DataFrame:
-    """The cleaned lexicon restricted to non-zero weights, broadcast when its size allows."""
+    """The cleaned lexicon restricted to non-zero weights, broadcast when its size allows.
+
+    Cleaning only removes or merges rows, so the raw row count bounds the
+    cleaned table; counting the raw table needs no shuffle.
+    """
     cleaned = clean_lexicon(lexicon).filter(F.col("weight") != 0)
-    return broadcast_if_bounded(cleaned, max_rows)
+    n = lexicon.limit(max_rows + 1).count()
+    return F.broadcast(cleaned) if n <= max_rows else cleaned

@@ -1,5 +1,9 @@
 """Sentence, token and lexicon-sentiment operators over review text.
 
+Generators here are the ``_outer`` variants followed by a NULL filter: for a
+plain ``explode`` Catalyst infers a ``size(array) > 0`` filter and would
+evaluate the (expensive) array expression twice.
+
 The central operator is :func:`score_reviews`.  It works per review without
 shuffling any text: the sentence and token arrays are built inside the
 review row, tokens are exploded and looked up in the broadcast lexicon, and a
@@ -23,16 +27,29 @@ from revlens.functions.text import TOKEN_PATTERN, normalized_lower, sentences, t
 from revlens.operators.lexicon import lexicon_for_lookup
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer splits than cores.
+
+    Text work is CPU-bound; a single large parquet row group would otherwise
+    be split, tokenised and scored by one task.  On inputs with at least as
+    many splits as cores (any large corpus) the plan is left unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def review_sentences(cleaned: DataFrame, id_col: str = "review_id", text_col: str = "reviewText") -> DataFrame:
     """One row per sentence: review_id, pos (0-based), n (sentences in the review), sentence."""
-    arr = cleaned.select(F.col(id_col).alias("review_id"), sentences(F.col(text_col)).alias("_s"))
-    return arr.select("review_id", F.posexplode("_s").alias("pos", "sentence"), F.size("_s").alias("n")) \
-              .select("review_id", "pos", "n", "sentence")
+    narrow = spread_over_cores(cleaned.select(F.col(id_col).alias("review_id"), F.col(text_col).alias("_text")))
+    arr = narrow.select("review_id", sentences(F.col("_text")).alias("_s"))
+    return (arr.select("review_id", F.posexplode_outer("_s").alias("pos", "sentence"), F.size("_s").alias("n"))
+            .filter(F.col("pos").isNotNull()).select("review_id", "pos", "n", "sentence"))
 
 
 def sentence_tokens(sentence_rows: DataFrame) -> DataFrame:
     """One row per token occurrence: review_id, pos, tpos (0-based within the sentence), token."""
-    return (sentence_rows.select("review_id", "pos", F.posexplode(tokens(F.col("sentence"))).alias("tpos", "token")))
+    return (sentence_rows.select("review_id", "pos", F.posexplode_outer(tokens(F.col("sentence"))).alias("tpos", "token"))
+            .filter(F.col("tpos").isNotNull()))
 
 
 def _scores_from_hits(n: Column, hits: Column) -> Column:
@@ -62,8 +79,8 @@ def score_reviews(reviews: DataFrame, lexicon: DataFrame, keep: Sequence[str] =
     """
     lex = lookup if lookup is not None else lexicon_for_lookup(lexicon)
     keep = list(keep)
-    split = reviews.select(F.col(id_col).alias("review_id"), *keep,
-                           sentences(normalized_lower(F.col(text_col))).alias("_s"))
+    narrow = spread_over_cores(reviews.select(F.col(id_col).alias("review_id"), *keep, F.col(text_col).alias("_text")))
+    split = narrow.select("review_id", *keep, sentences(normalized_lower(F.col("_text"))).alias("_s"))
     by_sentence = split.select("review_id", *keep, F.size("_s").alias("n"),
                                F.posexplode_outer("_s").alias("pos", "_sentence"))
     by_token = by_sentence.select("review_id", *keep, "n", "pos",
@@ -85,7 +102,8 @@ def score_reviews(reviews: DataFrame, lexicon: DataFrame, keep: Sequence[str] =
 
 def sentence_sentiment(scored: DataFrame) -> DataFrame:
     """One row per sentence with its lexicon class: review_id, pos, n, score, label."""
-    return (scored.select("review_id", "n", F.posexplode("scores").alias("pos", "score"))
+    return (scored.select("review_id", "n", F.posexplode_outer("scores").alias("pos", "score"))
+            .filter(F.col("pos").isNotNull())
             .select("review_id", "pos", "n", "score", score_label("score").alias("label")))
 
 
@@ -108,7 +126,8 @@ def sentence_count_histogram(scored: DataFrame) -> DataFrame:
 
 def position_score_profile(scored: DataFrame) -> DataFrame:
     """Mean lexicon sentence score at first, middle and last positions, by star level (n >= 3)."""
-    long = scored.filter(F.col("n") >= 3).select("overall", "n", F.posexplode("scores").alias("pos", "score"))
+    long = (scored.filter(F.col("n") >= 3).select("overall", "n", F.posexplode_outer("scores").alias("pos", "score"))
+            .filter(F.col("pos").isNotNull()))
     position = (F.when(F.col("pos") == 0, "first").when(F.col("pos") == F.col("n") - 1, "last")
                 .otherwise("middle"))
     return (long.groupBy("overall", position.alias("position"))
@@ -123,10 +142,15 @@ def unknown_token_frequency(reviews: DataFrame, lexicon: DataFrame, k: int = 100
     broadcast; counting is partially aggregated before the shuffle, and only
     the ``k`` best rows per partition reach the final ordering.
     """
-    from revlens.operators.lexicon import broadcast_if_bounded, clean_lexicon, MAX_BROADCAST_LEXICON_ROWS
-    lex = broadcast_if_bounded(clean_lexicon(lexicon).select("token"), MAX_BROADCAST_LEXICON_ROWS)
-    split = reviews.select("review_id", F.explode(sentences(normalized_lower(F.col(text_col)))).alias("_sentence"))
-    toks = split.select("review_id", F.explode(F.regexp_extract_all("_sentence", F.lit(TOKEN_PATTERN), 0)).alias("token"))
+    from revlens.operators.lexicon import MAX_BROADCAST_LEXICON_ROWS, clean_lexicon
+    bounded = lexicon.limit(MAX_BROADCAST_LEXICON_ROWS + 1).count() <= MAX_BROADCAST_LEXICON_ROWS
+    cleaned = clean_lexicon(lexicon).select("token")
+    lex = F.broadcast(cleaned) if bounded else cleaned
+    narrow = spread_over_cores(reviews.select("review_id", F.col(text_col).alias("_text")))
+    split = narrow.select("review_id", F.explode_outer(sentences(normalized_lower(F.col("_text")))).alias("_sentence"))
+    toks = (split.select("review_id", F.explode_outer(F.regexp_extract_all("_sentence", F.lit(TOKEN_PATTERN), 0))
+                         .alias("token"))
+            .filter(F.col("token").isNotNull()))
     unknown = toks.join(lex, on="token", how="left_anti")
     counts = unknown.groupBy("token").agg(F.count(F.lit(1)).alias("n_occurrences"),
                                           F.countDistinct("review_id").alias("n_reviews"))

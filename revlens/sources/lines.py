@@ -119,7 +119,8 @@ def line_field_report(lines: DataFrame) -> DataFrame:
     fields are profiled as well; field names compare exactly.
     """
     parsed = parse_review_lines(distinct_lines(lines)).filter("is_object")
-    entries = parsed.select(F.explode(F.variant_get(F.col("_v"), "$", "map<string,variant>")).alias("field", "value"))
+    fields = F.variant_get(F.col("_v"), "$", "map<string,variant>")
+    entries = parsed.select(F.explode_outer(fields).alias("field", "value")).filter(F.col("field").isNotNull())
     t = F.schema_of_variant(F.col("value"))
     is_null = F.is_variant_null(F.col("value"))
     f = F.col("field")
