@@ -100,12 +100,14 @@ def _text_features(df: DataFrame, lexicon: DataFrame | None) -> DataFrame:
 
 
 def star_classifier(train: DataFrame, test: DataFrame, lexicon: DataFrame | None = None,
-                    num_features: int = 1 << 16, regs: tuple[float, ...] = (0.1, 0.3, 1.0),
+                    num_features: int | None = None, regs: tuple[float, ...] = (0.1, 0.3, 1.0),
                     max_iter: int = 50, work_dir: str | None = None) -> DataFrame:
     """Predict each test review's stars (1..5) from its text alone.
 
-    Features are TF-IDF of the review's tokens and, with a lexicon, summaries
-    of its lexicon sentence scores.  A multinomial logistic regression is
+    Features are TF-IDF of the presence of the review's tokens, hashed into
+    2**ceil(log2(training rows)) buckets (between 2**12 and 2**18, so small
+    training sets get a small, less overfitted space) and, with a lexicon,
+    summaries of its lexicon sentence scores.  A multinomial logistic regression is
     trained on the training rows' stars; its regularisation is chosen on a
     validation part of the training rows (ids 1 modulo 10) before the final
     fit on all of them.  The prediction is the median of the predicted class
@@ -121,8 +123,13 @@ def star_classifier(train: DataFrame, test: DataFrame, lexicon: DataFrame | None
         out = _text_features(df, lexicon)
         return out.withColumn("lexv", array_to_vector("lexf")) if lexicon is not None else out
 
+    if num_features is None:
+        import math
+        rows = max(train.count(), 2)
+        num_features = 1 << min(18, max(12, math.ceil(math.log2(rows))))
+
     def pipeline(reg: float) -> Pipeline:
-        stages = [HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
+        stages = [HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features, binary=True),
                   IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2)]
         inputs = ["tfidf"] + (["lexv"] if lexicon is not None else [])
         stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
