@@ -44,3 +44,28 @@ def test_learned_lexicon_is_valid(spark, data_root):
     assert learned.select("token").distinct().count() == len(rows)
     bad = learned.filter(F.col("token") != F.lower(F.trim("token"))).count()
     assert bad == 0
+
+
+def test_star_classifier_beats_majority_star(spark, data_root):
+    from revlens.plans import batch
+    base = f"{data_root}/sf0.01"
+    train, test = learning.holdout_split(batch.clean_reviews(spark, base))
+    mode = train.groupBy("overall").count().orderBy(F.desc("count"), "overall").first().overall
+    pred = batch.star_classifier(spark, base).join(test.select("review_id", "overall"), "review_id")
+    assert pred.count() == test.count()
+    row = pred.agg(F.avg(F.abs(F.col("predicted_star") - F.col("overall"))).alias("m"),
+                   F.avg(F.abs(F.lit(mode) - F.col("overall"))).alias("b"),
+                   F.min("predicted_star").alias("lo"), F.max("predicted_star").alias("hi")).first()
+    assert 1 <= row.lo and row.hi <= 5
+    assert row.m <= 0.9 * row.b
+
+
+def test_learned_lexicon_is_no_worse_on_held_out_rows(spark, data_root):
+    from revlens.operators.lexicon import clean_lexicon
+    from revlens.plans import batch
+    from revlens.sources import tables
+    base = f"{data_root}/sf0.01"
+    _, test = learning.holdout_split(batch.clean_reviews(spark, base))
+    learned = batch.lexicon_weight_learning(spark, base)
+    given = clean_lexicon(tables.read_lexicon(spark, base))
+    assert learning._np_mae(test, learned) <= learning._np_mae(test, given)
