@@ -79,3 +79,18 @@ def model_strategy_ratings(score_arrays: DataFrame, code: str) -> DataFrame:
 __all__ = ["STRATEGY_CODES", "review_ratings_all", "rate_cleaned_reviews", "rate_reviews", "stars_vs_rating",
            "rating_match", "mismatch_rate_by_star", "stars_rating_confusion", "reviewer_bias",
            "model_strategy_ratings"]
+
+
+def reviewer_year_drift(rated: DataFrame, min_reviews: int = 2) -> DataFrame:
+    """Per reviewer and text-date year: how far their stars sit from what their texts say.
+
+    ``rated`` holds reviewerID, year, overall and predicted; only rated rows
+    with a year count, and (reviewer, year) groups need ``min_reviews`` rows.
+    """
+    r = rated.filter(F.col("predicted").isNotNull() & F.col("year").isNotNull())
+    return (r.groupBy("reviewerID", "year")
+            .agg(F.count(F.lit(1)).alias("n_reviews"),
+                 F.avg("overall").alias("mean_overall"),
+                 F.avg("predicted").alias("mean_predicted"),
+                 F.avg(F.col("overall") - F.col("predicted")).alias("mean_gap"))
+            .filter(F.col("n_reviews") >= min_reviews))

@@ -138,6 +138,16 @@ def reviewer_bias(spark: SparkSession, base: str, code: str = "np", min_reviews:
     return ratings.reviewer_bias(rated.select("reviewerID", "overall", F.col(col).alias("predicted")), min_reviews)
 
 
+def reviewer_year_drift(spark: SparkSession, base: str, code: str = "np", min_reviews: int = 2) -> DataFrame:
+    """Whether individual reviewers' stars drift away from their texts from year to year."""
+    col = resolve_code(code)
+    cleaned = _cleaned(spark, base).withColumn("year", review_year("reviewTime"))
+    rated = ratings.rate_cleaned_reviews(cleaned, tables.read_lexicon(spark, base),
+                                         keep=("asin", "overall", "reviewerID", "year"))
+    return ratings.reviewer_year_drift(rated.select("reviewerID", "year", "overall", F.col(col).alias("predicted")),
+                                       min_reviews)
+
+
 # ----------------------------------------------------------------------------- products
 
 def product_avg_stars(spark: SparkSession, base: str) -> DataFrame:
