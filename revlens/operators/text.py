@@ -34,8 +34,13 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     be split, tokenised and scored by one task.  On inputs with at least as
     many splits as cores (any large corpus) the plan is left unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the plan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def review_sentences(cleaned: DataFrame, id_col: str = "review_id", text_col: str = "reviewText") -> DataFrame:
