@@ -18,6 +18,7 @@ def test_label_mappings(spark):
 
 
 def test_latest_run_replaces_whole(spark):
+    # Made-up scoring runs: review 1 is rescored with fewer sentences, with a repeated row.
     rows = [(1, 0, "Positive", T1), (1, 1, "Negative", T1), (1, 2, "Neutral", T1),
             (1, 0, "Very positive", T2), (1, 1, "Neutral", T2), (1, 1, "Neutral", T2),
             (2, 0, None, T1)]
@@ -30,6 +31,7 @@ def test_latest_run_replaces_whole(spark):
 
 
 def test_score_arrays_flag_null_scores(spark):
+    # Made-up scored sentences, one with an unmapped label and one out of position order.
     rows = [(1, 0, 2, "Positive", 4), (1, 1, 2, "UNKNOWN", None), (2, 3, 2, "Positive", 4), (2, 1, 2, "Negative", 2)]
     df = spark.createDataFrame(rows, "review_id long, pos int, n int, label string, score int")
     got = {r.review_id: (r.scores, r.has_null) for r in labels.score_arrays(df).collect()}

@@ -10,6 +10,7 @@ from revlens.plans import batch
 
 
 def test_bayesian_example(spark):
+    # Made-up stars of two products.
     df = spark.createDataFrame([("A", 5.0), ("A", 4.0), ("A", 3.0), ("B", 1.0), ("B", 2.0), ("B", 2.0)],
                                "asin string, overall double")
     got = {r.asin: r for r in products.bayesian_rating(df, "overall").collect()}
