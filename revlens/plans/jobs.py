@@ -143,8 +143,10 @@ def land_delivery(spark: SparkSession, delivered: DataFrame, reviews_dir: str, q
     """
     keys = ["file_name", "line_no"]
     day = F.to_date(F.col("arrived_at")).alias("arrival_day")
-    parsed = line_ops.parse_review_lines(line_ops.distinct_lines(delivered)).drop("_v")
-    parsed = _stage(spark, parsed.withColumn("arrival_day", day), f"{reviews_dir}_staging/{uuid.uuid4().hex[:8]}")
+    # Parsed once and reused by the id check, the landed rows and the rejects; a lost
+    # executor only costs re-parsing its part of the delivery.
+    parsed = line_ops.parse_review_lines(line_ops.distinct_lines(delivered)).drop("_v") \
+        .withColumn("arrival_day", day).persist()
     landed = line_ops.landed_rows(parsed).join(parsed.select(*keys, "arrival_day"), keys)
     rejects = line_ops.rejected_rows(parsed).withColumn("arrival_day", day)
     clash = landed.groupBy("review_id").count().filter(F.col("count") > 1).limit(1).count()
@@ -155,6 +157,7 @@ def land_delivery(spark: SparkSession, delivered: DataFrame, reviews_dir: str, q
     for rows, target in ((landed, reviews_dir), (rejects, quarantine_dir)):
         done = _read_or_empty(spark, target, rows.schema).filter(F.col("arrival_day").isin(days)).select(*keys)
         rows.join(done, keys, "left_anti").write.mode("append").partitionBy("arrival_day").parquet(target)
+    parsed.unpersist()
     target = spark.read.parquet(reviews_dir).drop("arrival_day")
     return target.join(delivered.select(*keys).distinct(), keys, "left_semi")
 
