@@ -60,13 +60,14 @@ def star_bias_baseline(spark: SparkSession, cleaned: DataFrame, work_dir: str, l
         alpha = rz / dq
         r_new = F.col("r") - F.lit(alpha) * F.col("q")
         stepped = with_q.select("kind", "id", "n", "diag", (F.col("x") + F.lit(alpha) * F.col("d")).alias("x"),
-                                r_new.alias("r"), "d")
+                                r_new.alias("r"), F.col("d").alias("d_old"))
         stepped = stepped.withColumn("z", F.col("r") / F.col("diag"))
         stepped = _stage(spark, stepped, f"{work_dir}/step_{it}")
         stats = stepped.agg(F.sum(F.col("r") * F.col("z")).alias("rz"), F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("norm")).first()
         beta = stats.rz / rz if rz else 0.0
         rz = stats.rz
-        nodes = _stage(spark, stepped.withColumn("d", F.col("z") + F.lit(beta) * F.col("d")), f"{work_dir}/nodes_{it}")
+        # The new direction is a projection of the staged step, so the lineage stays one table deep.
+        nodes = stepped.withColumn("d", F.col("z") + F.lit(beta) * F.col("d_old")).drop("d_old")
         if stats.norm < tol:
             break
     return nodes.select("kind", "id", F.col("n").cast("long").alias("n_reviews"), F.col("x").alias("bias"))
