@@ -100,3 +100,27 @@ def test_label_upsert_stream(spark, scratch):
     batch = spark.createDataFrame(pd.concat(frames), schema=SENTENCE_LABEL_SCHEMA)
     want = sorted((r.review_id, r.pos, r.n, r.label) for r in labels.latest_sentence_labels(batch).collect())
     assert got == want == [(1, 0, 1, "Very positive"), (2, 0, 1, "Neutral"), (3, 0, 1, None)]
+
+
+def test_daily_volume_drops_reviews_behind_the_watermark(spark, scratch):
+    day = 86400
+    t0 = 1_400_000_000 - 1_400_000_000 % day
+    review = '{{"asin": "B1", "overall": 5, "reviewText": "ok", "unixReviewTime": {u}}}'
+    arrival = datetime.datetime(2014, 8, 1)
+    # Made-up deliveries: day 0, then day 10 (moves the watermark past day 3), then a late day-0 review.
+    batches = [[review.format(u=t0 + 3600), review.format(u=t0 + 7200)],
+               [review.format(u=t0 + 10 * day)],
+               [review.format(u=t0 + 60)],
+               [review.format(u=t0 + 20 * day)]]
+    frames = []
+    for b, lines in enumerate(batches):
+        frame = pd.DataFrame([(f"f{b}.json", i + 1, arrival + datetime.timedelta(hours=b), line)
+                              for i, line in enumerate(lines)], columns=["file_name", "line_no", "arrived_at", "line"])
+        frame["arrived_at"] = pd.to_datetime(frame["arrived_at"]).dt.tz_localize("UTC")
+        frames.append(frame)
+    out = os.path.join(scratch, "days")
+    _run_in_two_parts(spark, scratch, frames, REVIEW_LINE_SCHEMA,
+                      lambda s, c: landing.start_daily_volume(s, c, out, available_now=True, delay="7 days"))
+    got = {r.day: r.n_reviews for r in spark.read.parquet(out).collect()}
+    first_day = datetime.datetime.fromtimestamp(t0, datetime.timezone.utc).date()
+    assert got.get(first_day) == 2
