@@ -33,8 +33,9 @@ TEXTS_AT_ONCE = 512
 CLASS_RATIO = 1.5  # between the set sizes at which one size class ends and the next begins
 AGREEING = 24  # whole fragments that a pair at the similarity limit is expected to share
 NEEDED = 3  # shared fragments without which a set is dropped; a pair has fewer once in 10^7
-TILE_SHINGLES = 2_000_000  # in one tile; a longer document is a tile of its own
-CELLS = 1 << 24  # of the matrix that marks which set holds which shingle
+TILE = 1 << 19  # shingles in one tile, each set counting as SET more; a longer document is a tile of its own
+SET = 128
+CELLS = 1 << 22  # of the matrix that marks which set holds which shingle
 
 
 def size_class(size: float) -> int:
@@ -122,7 +123,7 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     b = np.minimum(np.searchsorted(common, grams[1]), len(common) - 1)
     kept = common[b] == grams[1]
     b, owner = b[kept], owners[1][kept]
-    width = max(1, CELLS // max(len(left), len(right)))
+    width = max(1, min(len(common), CELLS // max(len(left), len(right))))
     for start in range(0, len(common), width):
         one, two = (a >= start) & (a < start + width), (b >= start) & (b < start + width)
         marks = np.zeros((len(left), width), np.float32), np.zeros((len(right), width), np.float32)
@@ -179,10 +180,10 @@ def tile_links(words: int, percent: int):
 def similar_sets(members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links within families: members (family, node, copies, n_shingles, text) to rows (node, other, links).
 
-    A family is cut into tiles of about ``TILE_SHINGLES``; every two of them meet in one group.
+    A family is cut into tiles of about ``TILE`` shingles; every two of them meet in one group.
     """
     order = Window.partitionBy("family").orderBy("node").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = members.select("family", "node", F.floor(F.coalesce(F.sum("n_shingles").over(order), F.lit(0)) / TILE_SHINGLES).alias("tile"))
+    sizes = members.select("family", "node", F.floor(F.coalesce(F.sum(F.col("n_shingles") + SET).over(order), F.lit(0)) / TILE).alias("tile"))
     last = sizes.groupBy("family").agg(F.max("tile").alias("last"))
     dealt = (members.join(sizes, ["family", "node"]).join(last, "family")
              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), "last")))

@@ -9,6 +9,7 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 BASE = 0x5851F42D4C957F2D  # odd, so that its powers can be divided out again
 LETTERS = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 LETTERS[65:91] = LETTERS[97:123]  # A-Z count as a-z
+BYTES_AT_ONCE = 1 << 21
 SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
 
@@ -53,7 +54,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The distinct ``width``-word shingles of each text, hashed and sorted.
 
     A text with fewer words has one shingle of all of them; one without words has none.
+    Long texts are hashed one by one, which bounds the memory taken.
     """
+    if len(texts) > 1 and texts.nbytes > BYTES_AT_ONCE:
+        middle = len(texts) // 2
+        return shingle_sets(texts[:middle], width) + shingle_sets(texts[middle:], width)
     words, at = word_hashes(texts)
     grams = np.zeros(max(len(words) - width + 1, 0), np.uint64)
     for i in range(width):
