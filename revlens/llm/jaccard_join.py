@@ -4,7 +4,7 @@ The join is cut vertically: the global order of all shingles (by hash) is cut
 into fragments, and so is every document's set.
 
 1. Sets that differ in few shingles agree in whole fragments.  A fragment's
-   content is hashed, and only sets that share several fragments with other
+   content is hashed, and only sets that share enough fragments with other
    sets go on; a passage that many documents quote is not enough for that.
 2. Sets that share fragments, directly or through others, form a family.
    Large families are cut into tiles, and each pair of tiles is one task.
@@ -31,8 +31,8 @@ from revlens.llm.wordhash import MIXER, mixed, shingle_sets
 
 TEXTS_AT_ONCE = 512
 CLASS_RATIO = 1.5  # between the set sizes at which one size class ends and the next begins
-AGREEING = 24  # whole fragments that a pair at the similarity limit is expected to share
-NEEDED = 3  # shared fragments without which a set is dropped; a pair has fewer once in 10^7
+AGREEING = 32  # whole fragments that a pair at the similarity limit is expected to share
+NEEDED = 10  # fragments that similar sets share in any case; large sets have fewer about once in 10^6
 TILE = 1 << 19  # shingles in one tile, each set counting as SET more; a longer document is a tile of its own
 SET = 128
 CELLS = 1 << 22  # of the matrix that marks which set holds which shingle
@@ -56,15 +56,19 @@ def set_hash(grams: np.ndarray) -> int:
     return int(mixed(np.array([mixed(grams).sum(dtype=np.uint64) + np.uint64(len(grams))])).view(np.int64)[0])
 
 
-def fragment_keys(grams: np.ndarray, similarity: float) -> list[np.ndarray]:
-    """Hashes of the fragments of a sorted set, for each size class in which it can meet a similar set."""
+def fragment_keys(grams: np.ndarray, similarity: float) -> list[tuple[int, int, np.ndarray]]:
+    """For each size class in which a sorted set can meet a similar one: the class, the number of
+    fragments that it then shares with it at least, and the hashes of its fragments."""
     keys = []
     for number in {size_class(len(grams)), size_class(len(grams) / similarity)}:
         fragments = fragments_of_class(number, similarity)
         place = ((grams >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
         content = np.add.reduceat(mixed(grams), starts)
-        keys.append(mixed(content + mixed(place[starts] + np.array([number], np.uint64) * MIXER)))
+        # Each shingle in which two sets differ can spoil one fragment.
+        needed = len(starts) - int(len(grams) * (1 - similarity) / similarity + 1e-9)
+        keys.append((number, max(needed, NEEDED if len(grams) >= 64 else 1),
+                     mixed(content + mixed(place[starts] + np.array([number], np.uint64) * MIXER))))
     return keys
 
 
@@ -87,31 +91,36 @@ def document_sets(docs: DataFrame, words: int) -> DataFrame:
 
 
 def document_fragments(docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Fragment hashes of all sets: (key, node)."""
+    """Fragment hashes of all sets: (key, node, class, needed)."""
     def fragments(batches):
         for batch in arrow_slices(batches):
-            keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for grams in shingle_sets(batch.column(0), words):
-                if len(grams) * (1 - similarity) >= similarity:  # smaller sets are similar only if equal
-                    found = np.concatenate(fragment_keys(grams, similarity))
-                    keys.append(found)
-                    nodes.append(np.full(len(found), set_hash(grams), np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))], ["key", "node"])
+            found = [(set_hash(grams), *x) for grams in shingle_sets(batch.column(0), words)
+                     if len(grams) * (1 - similarity) >= similarity  # smaller sets are similar only if equal
+                     for x in fragment_keys(grams, similarity)]
+            if found:
+                counts = [len(x[3]) for x in found]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([x[3] for x in found]).view(np.int64)),
+                     *(pa.array(np.repeat(np.array([x[i] for x in found], kind), counts))
+                       for i, kind in enumerate((np.int64, np.int32, np.int32)))], ["key", "node", "class", "needed"])
 
-    return docs.select("text").mapInArrow(fragments, "key long, node long")
+    return docs.select("text").mapInArrow(fragments, "key long, node long, class int, needed int")
 
 
 def families(fragments: DataFrame) -> DataFrame:
-    """Sets that may have similar ones, with the family in which to look: (node, family)."""
-    shared = (fragments.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-              .where("least <> most").select("key", "least"))
-    met = fragments.join(shared, "key").groupBy("node", "least").agg(F.count("*").alias("n"))
-    met = stored(met, "jaccard-met")
-    enough = met.groupBy("node").agg(F.sum("n").alias("n")).where(F.col("n") >= NEEDED).select("node")
-    edges = met.join(enough, "node").select(F.col("node").alias("a"), F.col("least").alias("b"))
-    found = components(edges).select("node", F.col("root").alias("family"))
-    return found.join(enough, "node")
+    """Sets that may have similar ones, with the family in which to look: (node, family).
+
+    Similar sets share at least ``needed`` fragments, so they still meet if each
+    leaves out one fewer of its most common ones.  That keeps passages which
+    many documents quote from tying those documents together.
+    """
+    shared = (fragments.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"), F.count("*").alias("holders"))
+              .where("least <> most").select("key", "least", "holders"))
+    common_first = Window.partitionBy("node", "class").orderBy(F.desc("holders"), "key")
+    met = fragments.join(shared, "key").distinct().withColumn("place", F.row_number().over(common_first))
+    edges = stored(met.where("place >= needed").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct(), "jaccard-met")
+    met_again = edges.select(F.col("a").alias("node")).distinct()
+    return components(edges).select("node", F.col("root").alias("family")).join(met_again, "node")
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
