@@ -52,16 +52,16 @@ def review_year(review_time: str | Column = "reviewTime") -> Column:
 
 
 def epoch_year(unix_time: str | Column = "unixReviewTime") -> Column:
-    """UTC calendar year of an epoch-seconds column, independent of the session time zone."""
+    """UTC calendar year of an epoch-seconds column, independent of the session time zone; NULL where no date can hold it."""
     t = col_of(unix_time)
-    days = F.floor(t / F.lit(86400)).cast("int")
+    days = F.floor(t / F.lit(86400)).try_cast("int")
     return F.year(F.date_from_unix_date(days))
 
 
 def epoch_date(unix_time: str | Column = "unixReviewTime") -> Column:
     """UTC date of an epoch-seconds column."""
     t = col_of(unix_time)
-    return F.date_from_unix_date(F.floor(t / F.lit(86400)).cast("int"))
+    return F.date_from_unix_date(F.floor(t / F.lit(86400)).try_cast("int"))
 
 
 def has_visible_text(text: str | Column) -> Column:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from revlens.functions.columns import col_of, nfc
 
 # A sentence ends after a run of . ! ? plus any closing quotes or brackets, when white space follows.
-SENTENCE_END = r"""([.!?]+["')\]]*)[ \t\r\n]+"""
+# Each run is tried once, from its start and without going back, so long runs take linear time.
+SENTENCE_END = r"""(?<![.!?])([.!?]++["')\]]*+)[ \t\r\n]++"""
+LINE_BREAK = r"(?:(?<![ \t\r])[ \t\r]++)?+\n[ \t\r]*+"
 
 # A token: a maximal run of letters and digits, optionally extended by one apostrophe and letters.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+(?:'\p{L}+)?"
@@ -23,8 +25,8 @@ def sentences(text: str | Column) -> Column:
     """
     marked = F.regexp_replace(col_of(text), SENTENCE_END, "$1\n")
     # Trimming the text and every line break's surroundings trims every piece; no lambda needed.
-    trimmed = F.regexp_replace(marked, r"^[ \t\r]+|[ \t\r]+$", "")
-    return F.array_remove(F.split(trimmed, r"[ \t\r]*\n[ \t\r]*", -1), "")
+    trimmed = F.btrim(marked, F.lit(" \t\r"))
+    return F.array_remove(F.split(trimmed, LINE_BREAK, -1), "")
 
 
 def normalized_lower(s: str | Column) -> Column:

@@ -123,11 +123,12 @@ def yearly_review_volume(spark: SparkSession, base: str, out_dir: str | None = N
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    from py4j.protocol import Py4JJavaError
     from pyspark.errors import AnalysisException
     try:
         return spark.read.schema(schema).parquet(path)
-    except (AnalysisException, Py4JJavaError):
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

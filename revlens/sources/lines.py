@@ -33,7 +33,7 @@ def stripped_line(line: str | Column = "line") -> Column:
     """The line without one leading byte-order mark and surrounding space, tab, CR and LF."""
     c = F.col(line) if isinstance(line, str) else line
     no_bom = F.regexp_replace(c, "^\ufeff", "")
-    return F.regexp_replace(no_bom, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    return F.btrim(no_bom, F.lit(" \t\r\n"))
 
 
 def _is_number(t: Column) -> Column:

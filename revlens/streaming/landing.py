@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -74,7 +75,9 @@ def _latest_snapshot(spark: SparkSession, root: str, before: int, schema: str) -
     try:
         snaps = spark.read.schema(f"{schema}, batch_id long").parquet(root)
         last = snaps.filter(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         last = None
     if last is None:
         return spark.createDataFrame([], schema)
