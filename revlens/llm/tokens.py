@@ -49,7 +49,7 @@ class Encoder:
         if len(self.known) > KEPT_WORDS:
             self.known = {}
         parts = [[text or ""] if not text or WHOLE.search(text) else text.split(" ") for text in texts]
-        new = set().union(*(found[1:] for found in parts)) - self.known.keys()
+        new = set().union(*(found[1:] for found in parts)).difference(self.known)
         if new:
             self._learn(list(new))
         heads = self._ids([found[0] for found in parts])

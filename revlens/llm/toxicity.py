@@ -94,7 +94,7 @@ class Windows:
     def gains(self, text: str) -> np.ndarray:
         words = WORD.findall(text.lower())
         toxic, ordinary = self.compressors
-        for word in set(words) - self.known.keys():
+        for word in set(words).difference(self.known):
             window = LEAD_IN + word.encode() + b" "
             self.known[word] = len(ordinary.compress(window)) - len(toxic.compress(window))
         return np.fromiter(map(self.known.__getitem__, words), np.int16, len(words))
