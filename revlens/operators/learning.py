@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.text import sentences, tokens
-from revlens.operators.lexicon import broadcast_if_bounded, clean_lexicon
-
-# Node tables up to this many rows are broadcast into the pair joins.
-MAX_BROADCAST_NODES = 5_000_000
+from revlens.operators.lexicon import clean_lexicon
+from revlens.session import new_work_dir
 
 
 def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -18,15 +16,16 @@ def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def star_bias_baseline(spark: SparkSession, cleaned: DataFrame, work_dir: str, lam: float = 10.0,
-                       tol: float = 1e-7, max_iter: int = 200) -> DataFrame:
+                       tol: float = 1e-9, max_iter: int = 200) -> DataFrame:
     """Global mean plus product and reviewer biases, fitted by ridge least squares.
 
     Minimises sum (overall - mu - b_p - b_u)^2 + lam * (sum b_p^2 + sum b_u^2).
     The normal equations are solved by conjugate gradients with a diagonal
     preconditioner; each iteration is one pass over the (product, reviewer)
     pair table joined to the current direction, and the node table is written
-    to ``work_dir`` every iteration so the lineage stays short.  Returns kind,
-    id, n_reviews, bias.
+    to ``work_dir`` every iteration so the lineage stays short.  The fit ends
+    when the residual's norm is ``tol`` times that of the start, and raises if
+    ``max_iter`` iterations do not get there.  Returns kind, id, n_reviews, bias.
     """
     mu = cleaned.agg(F.avg("overall")).first()[0]
     pairs = _stage(spark, cleaned.groupBy("asin", "reviewerID")
@@ -42,11 +41,10 @@ def star_bias_baseline(spark: SparkSession, cleaned: DataFrame, work_dir: str, l
                                           F.col("b").alias("r"), (F.col("b") / diag).alias("z"),
                                           (F.col("b") / diag).alias("d"))
     nodes = _stage(spark, nodes, f"{work_dir}/nodes_0")
-    rz = nodes.agg(F.sum(F.col("r") * F.col("z"))).first()[0] or 0.0
+    rz, start = (x or 0.0 for x in nodes.agg(F.sum(F.col("r") * F.col("z")), F.sqrt(F.sum(F.col("r") * F.col("r")))).first())
     for it in range(1, max_iter + 1):
         dp = nodes.filter(F.col("kind") == "product").select(F.col("id").alias("asin"), F.col("d").alias("dp"))
         du = nodes.filter(F.col("kind") == "reviewer").select(F.col("id").alias("reviewerID"), F.col("d").alias("du"))
-        dp, du = broadcast_if_bounded(dp, MAX_BROADCAST_NODES), broadcast_if_bounded(du, MAX_BROADCAST_NODES)
         cross_p = pairs.join(du, "reviewerID").groupBy(F.col("asin").alias("id")) \
                        .agg(F.sum(F.col("c") * F.col("du")).alias("cross")).withColumn("kind", F.lit("product"))
         cross_u = pairs.join(dp, "asin").groupBy(F.col("reviewerID").alias("id")) \
@@ -68,8 +66,10 @@ def star_bias_baseline(spark: SparkSession, cleaned: DataFrame, work_dir: str, l
         rz = stats.rz
         # The new direction is a projection of the staged step, so the lineage stays one table deep.
         nodes = stepped.withColumn("d", F.col("z") + F.lit(beta) * F.col("d_old")).drop("d_old")
-        if stats.norm < tol:
+        if stats.norm <= tol * start:
             break
+    else:
+        raise RuntimeError(f"the bias fit did not converge in {max_iter} iterations")
     return nodes.select("kind", "id", F.col("n").cast("long").alias("n_reviews"), F.col("x").alias("bias"))
 
 
@@ -101,13 +101,13 @@ def _text_features(df: DataFrame, lexicon: DataFrame | None) -> DataFrame:
 
 
 def star_classifier(train: DataFrame, test: DataFrame, lexicon: DataFrame | None = None,
-                    num_features: int | None = None, regs: tuple[float, ...] = (0.1, 0.3, 1.0),
+                    num_features: int = 1 << 12, regs: tuple[float, ...] = (0.1, 0.3, 1.0),
                     max_iter: int = 50, work_dir: str | None = None) -> DataFrame:
     """Predict each test review's stars (1..5) from its text alone.
 
     Features are TF-IDF of the presence of the review's tokens, hashed into
-    2**ceil(log2(training rows)) buckets (between 2**12 and 2**18, so small
-    training sets get a small, less overfitted space) and, with a lexicon,
+    ``num_features`` buckets (a larger space suits a richer vocabulary but
+    overfits small training sets) and, with a lexicon,
     summaries of its lexicon sentence scores.  A multinomial logistic regression is
     trained on the training rows' stars; its regularisation is chosen on a
     validation part of the training rows (ids 1 modulo 10) before the final
@@ -124,11 +124,6 @@ def star_classifier(train: DataFrame, test: DataFrame, lexicon: DataFrame | None
         out = _text_features(df, lexicon)
         return out.withColumn("lexv", array_to_vector("lexf")) if lexicon is not None else out
 
-    if num_features is None:
-        import math
-        rows = max(train.count(), 2)
-        num_features = 1 << min(18, max(12, math.ceil(math.log2(rows))))
-
     def pipeline(reg: float) -> Pipeline:
         stages = [HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features, binary=True),
                   IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2)]
@@ -168,8 +163,7 @@ def _np_mae(reviews: DataFrame, lexicon_tokens: DataFrame) -> float:
     """Mean |np rating - stars| of ``reviews`` when scored with an already cleaned lexicon."""
     from revlens.functions.strategies import strategy_column
     from revlens.operators.text import score_reviews
-    lookup = broadcast_if_bounded(lexicon_tokens.filter(F.col("weight") != 0), 2_000_000)
-    scored = score_reviews(reviews, None, keep=("overall",), lookup=lookup)
+    scored = score_reviews(reviews, None, keep=("overall",), lookup=lexicon_tokens.filter(F.col("weight") != 0))
     return scored.agg(F.avg(F.abs(strategy_column("np", "scores") - F.col("overall")))).first()[0]
 
 
@@ -180,28 +174,34 @@ def learn_lexicon_weights(train: DataFrame, given: DataFrame, min_reviews: int =
     shrunk toward the overall mean (pseudo-count ``shrink``) and scaled to a
     weight.  Candidates -- the given lexicon, the learned weights, and the
     given lexicon extended by learned weights for tokens it lacks -- are
-    compared on a validation part of the training rows (ids 1 modulo 10), and
-    the candidate with the lowest np-rating MAE is returned.
+    compared on a validation part of the training rows (ids 1 modulo 10).  The
+    kind with the lowest np-rating MAE is then learned again from all training
+    rows.  Tokens of fewer than ``min_reviews`` reviews get no learned weight.
     """
-    validation = train.filter(F.pmod(F.col("review_id"), F.lit(10)) == 1)
-    fit = train.filter(F.pmod(F.col("review_id"), F.lit(10)) != 1)
-    mu = fit.agg(F.avg("overall")).first()[0]
-    per_review = fit.select("review_id", "overall",
-                            F.array_distinct(F.flatten(F.transform(
-                                sentences(F.col("reviewText")),
-                                lambda s: tokens(s)))).alias("toks"))
-    stats = (per_review.select("overall", F.explode_outer("toks").alias("token")).filter(F.col("token").isNotNull())
-             .groupBy("token").agg(F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s"))
-             .filter(F.col("n") >= min_reviews))
-    shrunk = (F.col("s") + F.lit(shrink * mu)) / (F.col("n") + F.lit(shrink)) - F.lit(mu)
-    cleaned_given = clean_lexicon(given)
-    candidates = {"given": cleaned_given}
-    for scale in (1.0, 2.0, 4.0):
-        w = F.greatest(F.lit(-2), F.least(F.lit(2), F.round(shrunk * F.lit(scale)))).cast("int")
-        learned = stats.select("token", w.alias("weight")).filter(F.col("weight") != 0)
-        candidates[f"learned_{scale}"] = learned
-        extra = learned.join(cleaned_given.select("token"), "token", "left_anti")
-        candidates[f"extended_{scale}"] = cleaned_given.unionByName(extra)
-    scores = {name: _np_mae(validation, lex) for name, lex in candidates.items()}
-    best = min(scores, key=lambda k: (scores[k], k != "given"))
-    return candidates[best].filter(F.col("weight") != 0).select("token", F.col("weight").cast("int"))
+    held = F.pmod(F.col("review_id"), F.lit(10)) == 1
+    work = new_work_dir(train.sparkSession, "lexicon_weights")
+    words = F.array_distinct(F.flatten(F.transform(sentences(F.col("reviewText")), lambda s: tokens(s))))
+    # One pass over the texts serves the choice (fit rows) and the final weights (all rows).
+    counted = _stage(train.sparkSession, train.select("overall", held.alias("held"), F.explode_outer(words).alias("token"))
+                     .filter(F.col("token").isNotNull()).groupBy("token")
+                     .agg(F.count_if(~F.col("held")).alias("fit_n"), F.sum(F.when(~F.col("held"), F.col("overall"))).alias("fit_s"),
+                          F.count(F.lit(1)).alias("all_n"), F.sum("overall").alias("all_s")), f"{work}/tokens")
+    means = train.agg(F.avg(F.when(~held, F.col("overall"))).alias("fit"), F.avg("overall").alias("all")).first()
+    cleaned_given = clean_lexicon(given).withColumn("weight", F.greatest(F.lit(-2), F.least(F.lit(2), F.col("weight"))))
+
+    def candidate(kind: str, scale: float, rows: str) -> DataFrame:
+        if kind == "given":
+            return cleaned_given
+        n, s, mean = F.col(f"{rows}_n"), F.col(f"{rows}_s"), F.lit(means[rows])
+        shrunk = (s + F.lit(shrink) * mean) / (n + F.lit(shrink)) - mean
+        weight = F.greatest(F.lit(-2), F.least(F.lit(2), F.round(shrunk * F.lit(scale)))).cast("int")
+        learned = counted.filter(n >= min_reviews).select("token", weight.alias("weight")).filter(F.col("weight") != 0)
+        if kind == "learned":
+            return learned
+        return cleaned_given.unionByName(learned.join(cleaned_given.select("token"), "token", "left_anti"))
+
+    kinds = [("given", 0.0), *((kind, scale) for scale in (1.0, 2.0, 4.0) for kind in ("learned", "extended"))]
+    validation = _stage(train.sparkSession, train.filter(held).select("review_id", "overall", "reviewText"), f"{work}/validation")
+    errors = [_np_mae(validation, candidate(*kind, "fit")) for kind in kinds]
+    best = min(range(len(kinds)), key=lambda i: float("inf") if errors[i] is None else errors[i])
+    return candidate(*kinds[best], "all").filter(F.col("weight") != 0).select("token", F.col("weight").cast("int"))

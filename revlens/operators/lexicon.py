@@ -1,4 +1,4 @@
-"""Sentiment lexicon normalisation and its size-checked broadcast."""
+"""Sentiment lexicon normalisation."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from revlens.functions.columns import contains_unicode_space, nfc, strip_unicode_space
 
-# Largest lexicon shipped to every task; above it the lookup becomes a shuffle join.
-MAX_BROADCAST_LEXICON_ROWS = 2_000_000
-
 
 def clean_lexicon(lexicon: DataFrame) -> DataFrame:
     """One weight per single-word token.
@@ -29,22 +26,9 @@ def clean_lexicon(lexicon: DataFrame) -> DataFrame:
             .agg(F.max_by("weight", preference).alias("weight")))
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
-
-    The check is one small job over ``df``; a larger table is returned
-    unmarked, so joins against it fall back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def lexicon_for_lookup(lexicon: DataFrame, max_rows: int = MAX_BROADCAST_LEXICON_ROWS) -> DataFrame:
-    """The cleaned lexicon restricted to non-zero weights, broadcast when its size allows.
+def lexicon_for_lookup(lexicon: DataFrame) -> DataFrame:
+    """The cleaned lexicon restricted to non-zero weights.
 
-    Cleaning only removes or merges rows, so the raw row count bounds the
-    cleaned table; counting the raw table needs no shuffle.
+    It carries no broadcast hint: Spark broadcasts it if its measured size allows.
     """
-    cleaned = clean_lexicon(lexicon).filter(F.col("weight") != 0)
-    n = lexicon.limit(max_rows + 1).count()
-    return F.broadcast(cleaned) if n <= max_rows else cleaned
+    return clean_lexicon(lexicon).filter(F.col("weight") != 0)

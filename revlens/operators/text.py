@@ -6,13 +6,11 @@ evaluate the (expensive) array expression twice.
 
 The central operator is :func:`score_reviews`.  It works per review without
 shuffling any text: the sentence and token arrays are built inside the
-review row, tokens are exploded and looked up in the broadcast lexicon, and a
-single ``groupBy(review_id)`` folds the matched ``(pos, weight)`` hits back
-into one row per review.  Because all tokens of a review are adjacent in its
-partition, the map-side partial aggregation already collapses them to one row
-per review, so the shuffle carries a short hit list per review.  The
-sentence scores are then computed in the row as an ordered array, which the
-rating strategies read directly.
+review row, and tokens are exploded and looked up in the lexicon.  One row per
+sentence and one per further lexicon hit are then shuffled by review, summed
+per sentence and folded into an ordered array of scores, which the rating
+strategies read directly.  The work grows in proportion to the text, also for
+reviews of very many sentences.
 """
 
 from __future__ import annotations
@@ -24,23 +22,19 @@ from pyspark.sql import functions as F
 
 from revlens.functions.columns import score_label
 from revlens.functions.text import TOKEN_PATTERN, normalized_lower, sentences, tokens
-from revlens.operators.lexicon import lexicon_for_lookup
+from revlens.operators.lexicon import clean_lexicon, lexicon_for_lookup
 
 
 def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer splits than cores.
+    """Round-robin ``df`` over the cluster's cores when it is read from fewer files than cores.
 
     Text work is CPU-bound; a single large parquet row group would otherwise
-    be split, tokenised and scored by one task.  On inputs with at least as
-    many splits as cores (any large corpus) the plan is left unchanged.
+    be split, tokenised and scored by one task.  Tables of at least as many
+    files as cores (any large corpus) and tables in memory keep their plan.
+    Only file names are looked at, so this starts no job.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) keep the plan as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 0 < len(df.inputFiles()) < cores else df
 
 
 def review_sentences(cleaned: DataFrame, id_col: str = "review_id", text_col: str = "reviewText") -> DataFrame:
@@ -57,15 +51,6 @@ def sentence_tokens(sentence_rows: DataFrame) -> DataFrame:
             .filter(F.col("tpos").isNotNull()))
 
 
-def _scores_from_hits(n: Column, hits: Column) -> Column:
-    """Per-sentence score array from the matched (pos, weight) hits of a review."""
-    def sentence_score(i):
-        total = F.aggregate(F.filter(hits, lambda h: h["pos"] == i), F.lit(0), lambda acc, h: acc + h["weight"])
-        return F.greatest(F.lit(1), F.least(F.lit(5), F.lit(3) + total))
-    return F.when(n > 0, F.transform(F.sequence(F.lit(0), n - 1), sentence_score)) \
-            .otherwise(F.array().cast("array<int>"))
-
-
 def score_reviews(reviews: DataFrame, lexicon: DataFrame, keep: Sequence[str] = ("asin", "overall"),
                   id_col: str = "review_id", text_col: str = "reviewText",
                   lookup: DataFrame | None = None) -> DataFrame:
@@ -79,8 +64,8 @@ def score_reviews(reviews: DataFrame, lexicon: DataFrame, keep: Sequence[str] =
 
     The text is put in NFC and lower case once per review and split once;
     sentence boundaries are ASCII marks and white space, which neither step
-    changes.  After the broadcast lookup only the lexicon hits and one anchor
-    row per review (carrying the kept columns) enter the aggregation.
+    changes.  After the lookup only the lexicon hits and the first row of each
+    sentence enter the aggregation; a review's first row carries the kept columns.
     """
     lex = lookup if lookup is not None else lexicon_for_lookup(lexicon)
     keep = list(keep)
@@ -91,18 +76,18 @@ def score_reviews(reviews: DataFrame, lexicon: DataFrame, keep: Sequence[str] =
     by_token = by_sentence.select("review_id", *keep, "n", "pos",
                                   F.posexplode_outer(F.regexp_extract_all("_sentence", F.lit(TOKEN_PATTERN), 0))
                                   .alias("_k", "token"))
-    anchor = F.coalesce(F.col("pos") == 0, F.lit(True)) & F.coalesce(F.col("_k") == 0, F.lit(True))
+    begins = F.coalesce(F.col("_k") == 0, F.lit(True))  # the first token of a sentence, or its only row
+    anchor = F.coalesce(F.col("pos") == 0, F.lit(True)) & begins
     rows = by_token.select("review_id", *[F.when(anchor, F.col(c)).alias(c) for c in keep],
-                           F.when(anchor, F.col("n")).alias("n"), anchor.alias("_anchor"), "pos", "token")
-    matched = rows.join(lex, on="token", how="left").filter(F.col("_anchor") | F.col("weight").isNotNull())
-    hit = F.when(F.col("weight").isNotNull(), F.struct(F.col("pos").cast("int").alias("pos"),
-                                                        F.col("weight").alias("weight")))
-    folded = matched.groupBy("review_id").agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in keep],
-        F.max("n").alias("n"),
-        F.collect_list(hit).alias("_hits"))
-    n = F.coalesce(F.col("n"), F.lit(0))
-    return folded.select("review_id", *keep, n.alias("n"), _scores_from_hits(n, F.col("_hits")).alias("scores"))
+                           F.when(anchor, F.col("n")).alias("n"), begins.alias("_begins"), "pos", "token")
+    matched = (rows.join(lex, on="token", how="left").filter(F.col("_begins") | F.col("weight").isNotNull())
+               .repartition("review_id"))  # serves both aggregations below
+    kept = [F.first(c, ignorenulls=True).alias(c) for c in keep] + [F.max("n").alias("n")]
+    summed = matched.groupBy("review_id", "pos").agg(*kept, F.coalesce(F.sum("weight"), F.lit(0)).alias("_total"))
+    score = F.greatest(F.lit(1), F.least(F.lit(5), F.lit(3) + F.col("_total"))).cast("int")
+    folded = summed.groupBy("review_id").agg(
+        *kept, F.sort_array(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", score.alias("score"))))).alias("_s"))
+    return folded.select("review_id", *keep, F.coalesce("n", F.lit(0)).alias("n"), F.col("_s.score").alias("scores"))
 
 
 def sentence_sentiment(scored: DataFrame) -> DataFrame:
@@ -143,22 +128,18 @@ def unknown_token_frequency(reviews: DataFrame, lexicon: DataFrame, k: int = 100
                             text_col: str = "reviewText") -> DataFrame:
     """The ``k`` most frequent tokens missing from the cleaned lexicon, with their review counts.
 
-    The lexicon is removed with a left-anti join against the size-checked
-    broadcast; counting is partially aggregated before the shuffle, and only
-    the ``k`` best rows per partition reach the final ordering.
+    The first of a token's occurrences in a review counts the review, so both counts are
+    plain sums, partly aggregated before the shuffle, and only the ``k`` best
+    rows per partition reach the final ordering.
     """
-    from revlens.operators.lexicon import MAX_BROADCAST_LEXICON_ROWS, clean_lexicon
-    bounded = lexicon.limit(MAX_BROADCAST_LEXICON_ROWS + 1).count() <= MAX_BROADCAST_LEXICON_ROWS
-    cleaned = clean_lexicon(lexicon).select("token")
-    lex = F.broadcast(cleaned) if bounded else cleaned
-    narrow = spread_over_cores(reviews.select("review_id", F.col(text_col).alias("_text")))
-    split = narrow.select("review_id", F.explode_outer(sentences(normalized_lower(F.col("_text")))).alias("_sentence"))
-    toks = (split.select("review_id", F.explode_outer(F.regexp_extract_all("_sentence", F.lit(TOKEN_PATTERN), 0))
-                         .alias("token"))
-            .filter(F.col("token").isNotNull()))
+    lex = clean_lexicon(lexicon).select("token")
+    narrow = spread_over_cores(reviews.select(F.col(text_col).alias("_text")))
+    # No token reaches over a sentence's end, so the whole text can be cut at once.
+    words = narrow.select(F.sort_array(tokens(F.col("_text"))).alias("_words"))
+    toks = (words.select("_words", F.posexplode_outer("_words").alias("_k", "token")).filter(F.col("token").isNotNull())
+            .select("token", F.coalesce(F.get("_words", F.col("_k") - 1) != F.col("token"), F.lit(True)).alias("_first")))
     unknown = toks.join(lex, on="token", how="left_anti")
-    counts = unknown.groupBy("token").agg(F.count(F.lit(1)).alias("n_occurrences"),
-                                          F.countDistinct("review_id").alias("n_reviews"))
+    counts = unknown.groupBy("token").agg(F.count(F.lit(1)).alias("n_occurrences"), F.count_if("_first").alias("n_reviews"))
     top = counts.orderBy(F.desc("n_occurrences"), F.asc("token")).limit(k)
     # The window sees at most k rows, which the limit above already bounds.
     from pyspark.sql import Window

@@ -22,8 +22,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.functions.columns import epoch_date
 from revlens.functions.strategies import resolve_code, strategy_column
 from revlens.operators import cleaning, evaluation, labels, products, text, trends
+from revlens.plans import batch
 from revlens.session import new_work_dir
 from revlens.sinks import text as sinks
 from revlens.sources import lines as line_ops
@@ -44,13 +46,39 @@ def evaluate_and_write(spark: SparkSession, rated: DataFrame, code: str, out_dir
     comparison = _stage(spark, products.product_comparison(products.product_stats(rated)),
                         f"{out_dir}/_work/{code}_comparison")
     sinks.write_lines(sinks.product_average_lines(comparison), f"{out_dir}/{code}_average_output")
+    return write_errors(spark, comparison, code, out_dir)
+
+
+def write_errors(spark: SparkSession, comparison: DataFrame, code: str, out_dir: str) -> DataFrame:
+    """Write both error outputs of a stored product comparison and return the metrics that name them."""
     metrics = evaluation.metrics(comparison, code)
-    names = metrics.select(F.coalesce(F.col("rmse").cast("string"), F.lit("null")).alias("r"),
-                           F.coalesce(F.col("mae").cast("string"), F.lit("null")).alias("m")).first()
+    found = metrics.withColumns({f"{x}_name": F.coalesce(F.col(x).cast("string"), F.lit("null")) for x in ("rmse", "mae")}).first()
     errors = products.product_errors(comparison)
-    sinks.write_lines(sinks.product_error_lines(errors, "sq_error"), f"{out_dir}/{code}_RMSE_output_{names.r}")
-    sinks.write_lines(sinks.product_error_lines(errors, "abs_error"), f"{out_dir}/{code}_MAE_output_{names.m}")
-    return metrics
+    sinks.write_lines(sinks.product_error_lines(errors, "sq_error"), f"{out_dir}/{code}_RMSE_output_{found.rmse_name}")
+    sinks.write_lines(sinks.product_error_lines(errors, "abs_error"), f"{out_dir}/{code}_MAE_output_{found.mae_name}")
+    return spark.createDataFrame([tuple(found[x] for x in metrics.columns)], metrics.schema)
+
+
+def product_comparison(spark: SparkSession, base: str, code: str = "np", out_dir: str | None = None) -> DataFrame:
+    """Each product's mean stars beside its mean text rating, also written to ``<code>_average_output``."""
+    out = out_dir or new_work_dir(spark, "product_comparison")
+    comparison = _stage(spark, batch.product_comparison(spark, base, code), f"{out}/_work/{code}_comparison")
+    sinks.write_lines(sinks.product_average_lines(comparison), f"{out}/{code}_average_output")
+    return comparison
+
+
+def product_errors(spark: SparkSession, base: str, code: str = "np", out_dir: str | None = None) -> DataFrame:
+    """Each product's squared and absolute error, also written to the outputs named by RMSE and MAE."""
+    out = out_dir or new_work_dir(spark, "product_errors")
+    comparison = _stage(spark, batch.product_comparison(spark, base, code), f"{out}/_work/{code}_comparison")
+    write_errors(spark, comparison, code, out)
+    return products.product_errors(comparison)
+
+
+def review_line_rejects(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The delivered lines that cannot land, written to ``<out>/quarantine`` with the first rule they break."""
+    out = out_dir or new_work_dir(spark, "review_line_rejects")
+    return _stage(spark, batch.review_line_rejects(spark, base), f"{out}/quarantine")
 
 
 def rate_with_lexicon(reviews: DataFrame, lexicon: DataFrame, code: str) -> DataFrame:
@@ -135,7 +163,7 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 def land_delivery(spark: SparkSession, delivered: DataFrame, reviews_dir: str, quarantine_dir: str) -> DataFrame:
     """Append the valid lines of a delivery to a reviews table once; quarantine the rest once.
 
-    Both tables are partitioned by arrival day.  Lines already present in the
+    Both tables are partitioned by arrival day (UTC).  Lines already present in the
     target (by file_name, line_no) are skipped, so rerunning a delivery, or
     resuming after a stop, adds nothing twice; the check reads only the
     partitions of the days the delivery spans.  Landed ids are verified to be
@@ -143,12 +171,12 @@ def land_delivery(spark: SparkSession, delivered: DataFrame, reviews_dir: str, q
     the target table.
     """
     keys = ["file_name", "line_no"]
-    day = F.to_date(F.col("arrived_at")).alias("arrival_day")
+    day = epoch_date(F.unix_seconds(F.col("arrived_at")))  # in UTC, whatever the session's time zone
     # Parsed once and reused by the id check, the landed rows and the rejects; a lost
     # executor only costs re-parsing its part of the delivery.
     parsed = line_ops.parse_review_lines(line_ops.distinct_lines(delivered)).drop("_v") \
         .withColumn("arrival_day", day).persist()
-    landed = line_ops.landed_rows(parsed).join(parsed.select(*keys, "arrival_day"), keys)
+    landed = line_ops.landed_rows(parsed, extra=["arrival_day"])
     rejects = line_ops.rejected_rows(parsed).withColumn("arrival_day", day)
     clash = landed.groupBy("review_id").count().filter(F.col("count") > 1).limit(1).count()
     if clash:

@@ -16,6 +16,8 @@ or ``blank_text``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +53,14 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     Rows keep ``file_name, line_no, arrived_at, line``; the review fields are
     NULL when missing or of the wrong JSON type.
     """
+    # An object that repeats a key is valid JSON; its last value counts.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     s = stripped_line("line")
-    v = F.try_parse_json(s)
+    # The parser ignores what follows the first value.  Put into an array and into an object, a line
+    # parses both times and gives one element only if nothing follows its own value.
+    inside = F.try_parse_json(F.concat(F.lit("["), s, F.lit("]")))
+    v = F.when(F.try_parse_json(F.concat(F.lit('{"v":'), s, F.lit("}"))).isNotNull()
+               & F.try_variant_get(inside, "$[1]", "variant").isNull(), F.try_variant_get(inside, "$[0]", "variant"))
     is_object = F.coalesce(s.startswith("{") & s.endswith("}") & v.isNotNull(), F.lit(False))
     parsed = lines.select("*", s.alias("_s"), v.alias("_v")) \
                   .select("*", F.from_json("_s", REVIEW_SOURCE_SCHEMA).alias("_j"), is_object.alias("is_object"))
@@ -91,11 +99,11 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file_name", "line_no"])
 
 
-def landed_rows(parsed: DataFrame) -> DataFrame:
-    """Valid parsed lines as review rows keyed by their delivery position."""
+def landed_rows(parsed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Valid parsed lines as review rows keyed by their delivery position, with the ``extra`` columns behind."""
     return (parsed.filter(F.col("reason").isNull())
             .select("file_name", "line_no", landing_review_id().alias("review_id"),
-                    *[c for c in REVIEW_COLUMNS if c != "review_id"]))
+                    *[c for c in REVIEW_COLUMNS if c != "review_id"], *extra))
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:

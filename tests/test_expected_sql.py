@@ -10,6 +10,9 @@ JOBS = {name: getattr(batch, name) for name in sql.available() if hasattr(batch,
 JOBS.update({
     "review_year": batch.review_year_job,
     "land_review_files": batch.land_review_files_rows,
+    "product_comparison": jobs.product_comparison,
+    "product_errors": jobs.product_errors,
+    "review_line_rejects": jobs.review_line_rejects,
     "rate_and_evaluate": jobs.rate_and_evaluate,
     "rate_and_evaluate_labelled": jobs.rate_and_evaluate_labelled,
     "yearly_review_volume": jobs.yearly_review_volume,

@@ -26,6 +26,11 @@ CASES = [
     (15, GOOD.replace('"Nice."', '"caf\\u00e9 \\"quoted\\""'), None),
     (16, "[1, 2]", "not_json"),
     (17, GOOD + " trailing", "not_json"),
+    (18, GOOD + GOOD, "not_json"),
+    (19, GOOD + ", " + GOOD, "not_json"),
+    (20, GOOD + " junk }", "not_json"),
+    (21, GOOD + "] {}", "not_json"),
+    (22, GOOD.replace('"asin": "B01"', '"asin": "B00", "asin": "B01"'), None),
 ]
 
 
@@ -45,7 +50,7 @@ def test_reasons_and_values(spark):
     assert parsed[15].reviewText == 'café "quoted"'
     landed = line_ops.land_review_files(delivery).collect()
     rejects = line_ops.review_line_rejects(delivery).collect()
-    assert sorted(r.line_no for r in landed) == [1, 2, 13, 14, 15]
+    assert sorted(r.line_no for r in landed) == [1, 2, 13, 14, 15, 22]
     assert len(rejects) == sum(1 for _, _, r in CASES if r)
     ids = [r.review_id for r in landed]
     assert len(set(ids)) == len(ids) and all(i < 0 for i in ids)
@@ -60,10 +65,13 @@ def test_ids_are_stable(spark):
 def test_landing_twice_adds_nothing(spark, scratch):
     delivery = _delivery(spark)
     first = jobs.land_delivery(spark, delivery, f"{scratch}/reviews", f"{scratch}/quarantine").count()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")  # a rerun elsewhere finds the same lines
     second = jobs.land_delivery(spark, delivery, f"{scratch}/reviews", f"{scratch}/quarantine").count()
-    assert first == second == 5
-    assert spark.read.parquet(f"{scratch}/reviews").count() == 5
-    assert spark.read.parquet(f"{scratch}/quarantine").count() == 12
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    assert first == second == 6
+    assert spark.read.parquet(f"{scratch}/reviews").count() == 6
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 16
 
 
 def test_field_report(spark):

@@ -19,3 +19,16 @@ def test_long_runs_split_in_linear_time(spark):
 def test_epoch_in_microseconds_has_no_year(spark):
     rows = spark.createDataFrame([(1_300_000_000,), (1_300_000_000_000_000_000,)], "t long")
     assert [r[0] for r in rows.select(epoch_year(F.col("t"))).collect()] == [2011, None]
+
+
+def test_many_sentences_score_in_linear_time(spark):
+    from revlens.operators.text import score_reviews
+    lexicon = spark.createDataFrame([("good", 1)], "token string, weight int")
+    rows = spark.createDataFrame([(1, "B1", "Good one. Plain. " * 50_000), (2, "B2", ""), (3, None, "... good good good!")],
+                                 "review_id long, asin string, reviewText string")
+    start = time.perf_counter()
+    found = {x.review_id: x for x in score_reviews(rows, lexicon, keep=("asin",)).collect()}
+    assert found[1].n == 100_000 and found[1].scores == [4, 3] * 50_000 and found[1].asin == "B1"
+    assert found[2].n == 0 and found[2].scores == []
+    assert found[3].scores == [3, 5] and found[3].asin is None
+    assert time.perf_counter() - start < 30
