@@ -187,7 +187,7 @@ def land_delivery(spark: SparkSession, delivered: DataFrame, reviews_dir: str, q
         done = _read_or_empty(spark, target, rows.schema).filter(F.col("arrival_day").isin(days)).select(*keys)
         rows.join(done, keys, "left_anti").write.mode("append").partitionBy("arrival_day").parquet(target)
     parsed.unpersist()
-    target = spark.read.parquet(reviews_dir).drop("arrival_day")
+    target = _read_or_empty(spark, reviews_dir, landed.schema).drop("arrival_day")
     return target.join(delivered.select(*keys).distinct(), keys, "left_semi")
 
 

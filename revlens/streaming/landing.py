@@ -1,18 +1,16 @@
 """Streaming jobs over raw review lines and model label runs.
 
-Every job reads a streaming DataFrame, removes repeated deliveries of a line
-with Spark's stateful ``dropDuplicatesWithinWatermark`` on (file_name,
-line_no) -- copies of a line are identical, arrival time included, so the
-state for a line can be dropped once the watermark on ``arrived_at`` passes
-it -- and hands each micro-batch to ``foreachBatch``.  Each batch writes below
-``batch_id=<id>`` with overwrite, so when a restart replays the last batch
-from the checkpoint the rewrite replaces its own earlier output: every line
-lands exactly once.
-
-Aggregates keep a versioned snapshot per batch (version N = version N-1 plus
-the batch), small tables keyed by year or product.  Label runs, one row per
-sentence, are stored as per-batch deltas and resolved on read, so a batch
-costs work in proportion to its own size.
+Landing skips the lines that its tables already hold.  The other jobs over
+lines remove repeated deliveries of a line with Spark's stateful
+``dropDuplicatesWithinWatermark`` on (file_name, line_no): copies of a line are
+identical, arrival time included, so the state for a line can be dropped once
+the watermark on ``arrived_at`` passes it.  Each micro-batch then writes below
+``batch_id=<id>`` with overwrite, so when a restart replays the last batch from
+the checkpoint the rewrite replaces its own earlier output: every line counts
+exactly once.
+
+Aggregates and current labels are tables with one version per batch: version
+N is version N-1 merged with the batch.
 """
 
 from __future__ import annotations
@@ -24,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revlens.functions.columns import review_year, round2_of_scaled, scaled_decimal
+from revlens.functions.columns import epoch_date, review_year, round2_of_scaled, scaled_decimal
 from revlens.functions.strategies import resolve_code, strategy_column
 from revlens.operators import evaluation, labels
+from revlens.plans.jobs import land_delivery
 from revlens.sources import lines as line_ops
 
 LINE_KEYS = ["file_name", "line_no"]
@@ -53,19 +52,21 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 
 def start_landing(lines: DataFrame, checkpoint: str, landed_dir: str, quarantine_dir: str,
-                  available_now: bool = False, delay: str = DEFAULT_DELAY) -> StreamingQuery:
-    """Land valid lines as review rows and quarantine the rest, each exactly once."""
+                  available_now: bool = False) -> StreamingQuery:
+    """Land valid lines as review rows and quarantine the rest, each exactly once.
+
+    Every micro-batch is landed like a delivery of its own: lines that either
+    table already holds are skipped, so neither a replayed batch nor a copy
+    lands twice, and a line that arrives out of order still lands.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = line_ops.parse_review_lines(batch).drop("_v").persist()
-        line_ops.landed_rows(parsed).write.mode("overwrite").parquet(_batch_path(landed_dir, batch_id))
-        line_ops.rejected_rows(parsed).write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
-        parsed.unpersist()
-    return _start(distinct_line_stream(lines, delay), handle, checkpoint, available_now, "land_review_lines")
+        land_delivery(batch.sparkSession, batch, landed_dir, quarantine_dir)
+    return _start(lines, handle, checkpoint, available_now, "land_review_lines")
 
 
 def read_landed(spark: SparkSession, landed_dir: str) -> DataFrame:
     """Everything landed so far, in the columns of the batch landing job."""
-    return spark.read.parquet(landed_dir).drop("batch_id")
+    return spark.read.parquet(landed_dir).drop("arrival_day")
 
 
 # ----------------------------------------------------------------------------- versioned snapshots
@@ -171,27 +172,26 @@ def start_strategy_metrics(lines: DataFrame, lexicon: DataFrame, checkpoint: str
 
 # ----------------------------------------------------------------------------- model label runs
 
-def start_label_upsert(label_rows: DataFrame, checkpoint: str, runs_dir: str,
+LABEL_SCHEMA = "review_id long, pos int, label string, scored_at timestamp"
+
+
+def start_label_upsert(label_rows: DataFrame, checkpoint: str, table_dir: str,
                        available_now: bool = False) -> StreamingQuery:
-    """Store every micro-batch of label rows; a review's newest run replaces the older ones on read.
+    """Keep a table of current labels: a review's newest run replaces its older labels whole.
 
-    Rows of one run may be split across batches, so runs are resolved when
-    the current table is read (:func:`current_labels`), never by a batch alone.
+    The rows of one run may be split across micro-batches; those of the run
+    that the table holds are added to it.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates(["review_id", "pos", "scored_at"]) \
-             .write.mode("overwrite").parquet(_batch_path(runs_dir, batch_id))
+        previous = _latest_snapshot(batch.sparkSession, table_dir, batch_id, LABEL_SCHEMA).select("review_id", "pos", "label", "scored_at")
+        merged = labels.latest_sentence_labels(previous.unionByName(batch.select(*previous.columns)))
+        merged.write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
     return _start(label_rows, handle, checkpoint, available_now, None)
 
 
-def current_labels(spark: SparkSession, runs_dir: str) -> DataFrame:
-    """The current label set: the latest run of each review, whole."""
-    return labels.latest_sentence_labels(spark.read.parquet(runs_dir).drop("batch_id"))
-
-
-def compact_labels(spark: SparkSession, runs_dir: str, target: str) -> None:
-    """Write the current labels as one table, to replace the accumulated deltas as a new base."""
-    current_labels(spark, runs_dir).drop("n").write.mode("overwrite").parquet(target)
+def current_labels(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current labels of each review."""
+    return read_snapshot(spark, table_dir)
 
 
 # ----------------------------------------------------------------------------- event-time windows
@@ -199,17 +199,19 @@ def compact_labels(spark: SparkSession, runs_dir: str, target: str) -> None:
 def daily_volume_stream(lines: DataFrame, delay: str = "7 days") -> DataFrame:
     """Valid reviews per review day in event-time windows, as an append-mode streaming aggregate.
 
-    Event time is the review's epoch timestamp.  A review dated before the
-    watermark (the newest review time seen, minus ``delay``) is dropped; a
-    day's row is emitted once the watermark passes the end of that day.
+    A review counts towards the last second of its UTC day, so it is dropped
+    only once the watermark has passed that whole day.  The watermark stays at
+    least ``delay`` behind the newest review time seen; a day's row is emitted
+    when the watermark passes the day's end.
     """
     parsed = line_ops.parse_review_lines(lines)
+    last_second = F.floor(F.col("unixReviewTime") / 86400) * 86400 + 86399
     valid = (parsed.filter(F.col("reason").isNull() & F.col("unixReviewTime").isNotNull())
-             .select("file_name", "line_no", F.timestamp_seconds("unixReviewTime").alias("event_time")))
-    deduped = valid.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(LINE_KEYS)
-    return (deduped.groupBy(F.window("event_time", "1 day").alias("w"))
+             .select("file_name", "line_no", F.timestamp_seconds(last_second).alias("day_end")))
+    deduped = valid.withWatermark("day_end", f"{delay} 1 day").dropDuplicatesWithinWatermark(LINE_KEYS)
+    return (deduped.groupBy(F.window("day_end", "1 day").alias("w"))
             .agg(F.count(F.lit(1)).alias("n_reviews"))
-            .select(F.to_date(F.col("w.start")).alias("day"), "n_reviews"))
+            .select(epoch_date(F.unix_seconds("w.start")).alias("day"), "n_reviews"))
 
 
 def start_daily_volume(lines: DataFrame, checkpoint: str, out_dir: str, available_now: bool = False,

@@ -107,10 +107,11 @@ def test_daily_volume_drops_reviews_behind_the_watermark(spark, scratch):
     t0 = 1_400_000_000 - 1_400_000_000 % day
     review = '{{"asin": "B1", "overall": 5, "reviewText": "ok", "unixReviewTime": {u}}}'
     arrival = datetime.datetime(2014, 8, 1)
-    # Made-up deliveries: day 0, then day 10 (moves the watermark past day 3), then a late day-0 review.
+    # Made-up deliveries: day 0, then day 10 (moves the watermark into day 3), then a late day-0 review
+    # and an early one of day 3, which is still open.
     batches = [[review.format(u=t0 + 3600), review.format(u=t0 + 7200)],
-               [review.format(u=t0 + 10 * day)],
-               [review.format(u=t0 + 60)],
+               [review.format(u=t0 + 10 * day + day // 2)],
+               [review.format(u=t0 + 60), review.format(u=t0 + 3 * day + 60)],
                [review.format(u=t0 + 20 * day)]]
     frames = []
     for b, lines in enumerate(batches):
@@ -123,4 +124,14 @@ def test_daily_volume_drops_reviews_behind_the_watermark(spark, scratch):
                       lambda s, c: landing.start_daily_volume(s, c, out, available_now=True, delay="7 days"))
     got = {r.day: r.n_reviews for r in spark.read.parquet(out).collect()}
     first_day = datetime.datetime.fromtimestamp(t0, datetime.timezone.utc).date()
-    assert got.get(first_day) == 2
+    assert got.get(first_day) == 2 and got.get(first_day + datetime.timedelta(days=3)) == 1
+
+
+def test_a_line_that_arrives_days_out_of_order_still_lands(spark, scratch):
+    frames = _lines()
+    frames = [*frames[1:], frames[0].assign(arrived_at=frames[0].arrived_at - pd.Timedelta(days=9))]
+    out = os.path.join(scratch, "landed")
+    _run_in_two_parts(spark, scratch, frames[1:], REVIEW_LINE_SCHEMA,
+                      lambda s, c: landing.start_landing(s, c, out, out + "_q", available_now=True))
+    batch = spark.createDataFrame(pd.concat(frames[1:]), schema=REVIEW_LINE_SCHEMA)
+    assert landing.read_landed(spark, out).count() == line_ops.land_review_files(batch).count()
