@@ -174,14 +174,13 @@ def learn_lexicon_weights(train: DataFrame, given: DataFrame, min_reviews: int =
     shrunk toward the overall mean (pseudo-count ``shrink``) and scaled to a
     weight.  Candidates -- the given lexicon, the learned weights, and the
     given lexicon extended by learned weights for tokens it lacks -- are
-    compared on a validation part of the training rows (ids 1 modulo 10).  The
-    kind with the lowest np-rating MAE is then learned again from all training
-    rows.  Tokens of fewer than ``min_reviews`` reviews get no learned weight.
+    compared on a validation part of the training rows (ids 1 modulo 10).  The one
+    with the lowest np-rating MAE is returned as learned from the other rows.  Tokens of fewer than ``min_reviews`` reviews get no learned weight.
     """
     held = F.pmod(F.col("review_id"), F.lit(10)) == 1
     work = new_work_dir(train.sparkSession, "lexicon_weights")
     words = F.array_distinct(F.flatten(F.transform(sentences(F.col("reviewText")), lambda s: tokens(s))))
-    # One pass over the texts serves the choice (fit rows) and the final weights (all rows).
+    # One pass over the texts serves all candidates.
     counted = _stage(train.sparkSession, train.select("overall", held.alias("held"), F.explode_outer(words).alias("token"))
                      .filter(F.col("token").isNotNull()).groupBy("token")
                      .agg(F.count_if(~F.col("held")).alias("fit_n"), F.sum(F.when(~F.col("held"), F.col("overall"))).alias("fit_s"),
@@ -204,4 +203,4 @@ def learn_lexicon_weights(train: DataFrame, given: DataFrame, min_reviews: int =
     validation = _stage(train.sparkSession, train.filter(held).select("review_id", "overall", "reviewText"), f"{work}/validation")
     errors = [_np_mae(validation, candidate(*kind, "fit")) for kind in kinds]
     best = min(range(len(kinds)), key=lambda i: float("inf") if errors[i] is None else errors[i])
-    return candidate(*kinds[best], "all").filter(F.col("weight") != 0).select("token", F.col("weight").cast("int"))
+    return candidate(*kinds[best], "fit").filter(F.col("weight") != 0).select("token", F.col("weight").cast("int"))
