@@ -90,13 +90,13 @@ def document_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "row", "text").mapInArrow(sets, "doc_id long, row long, n_shingles long, node long")
 
 
-def document_fragments(docs: DataFrame, words: int, similarity: float) -> DataFrame:
+def document_fragments(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Fragment hashes of all sets: (key, node, class, needed)."""
     def fragments(batches):
         for batch in arrow_slices(batches):
             found = [(set_hash(grams), *x) for grams in shingle_sets(batch.column(0), words)
-                     if len(grams) * (1 - similarity) >= similarity  # smaller sets are similar only if equal
-                     for x in fragment_keys(grams, similarity)]
+                     if len(grams) * (100 - percent) >= percent  # smaller sets are similar only if equal
+                     for x in fragment_keys(grams, percent / 100)]
             if found:
                 counts = [len(x[3]) for x in found]
                 yield pa.RecordBatch.from_arrays(
@@ -216,7 +216,7 @@ def join_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
     sets = stored(document_sets(docs, words), "jaccard-sets")
     nodes = sets.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("first"), F.min("row").alias("row"), F.max("n_shingles").alias("n_shingles"), F.count("*").alias("copies"))
-    members = families(document_fragments(docs, words, percent / 100)).join(nodes, "node")
+    members = families(document_fragments(docs, words, percent)).join(nodes, "node")
     # Rows may repeat an id: the set's hash picks the text that belongs to the node.
     texts = document_texts(docs, words, members.select("row", "node", "family", "copies", "n_shingles"))
     links = stored(similar_sets(stored(texts, "jaccard-members"), words, percent), "jaccard-links")

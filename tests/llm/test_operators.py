@@ -91,6 +91,14 @@ def test_similar_documents_match_brute_force(docs, words, percent):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("words,percent,length", [(3, 90, 11), (5, 80, 8)])
+def test_shortest_texts_that_one_more_word_leaves_similar(spark, words, percent, length):
+    text = " ".join(WORDS[:length])
+    rows = spark.createDataFrame([(1, text), (2, f"{text} more"), (3, " ".join(WORDS[-length:]))], "doc_id long, text string")
+    found = {x.doc_id: (x.component_id, x.n_links) for x in jaccard_join.join_similar(rows, words, percent).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (3, 0)}
+
+
 def test_shards(docs):
     rows = sharding.deal_to_shards(docs, "doc_id", [1.0] * 4).collect()
     assert all(x.shard == x.grown_shard or x.grown_shard == 4 for x in rows) and len(rows) == len(odd_rows())
