@@ -190,9 +190,11 @@ def similar_sets(members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links within families: members (family, node, copies, n_shingles, text) to rows (node, other, links).
 
     A family is cut into tiles of about ``TILE`` shingles; every two of them meet in one group.
+    Tiles are numbered without gaps, also after a set larger than a tile.
     """
     order = Window.partitionBy("family").orderBy("node").rowsBetween(Window.unboundedPreceding, -1)
     sizes = members.select("family", "node", F.floor(F.coalesce(F.sum(F.col("n_shingles") + SET).over(order), F.lit(0)) / TILE).alias("tile"))
+    sizes = sizes.withColumn("tile", F.dense_rank().over(Window.partitionBy("family").orderBy("tile")).cast("long") - 1)
     last = sizes.groupBy("family").agg(F.max("tile").alias("last"))
     dealt = (members.join(sizes, ["family", "node"]).join(last, "family")
              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), "last")))

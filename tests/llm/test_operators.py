@@ -91,6 +91,13 @@ def test_similar_documents_match_brute_force(docs, words, percent):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_sets_larger_than_a_tile_count_each_link_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE", 100)
+    base = prose(3, 150)
+    rows = spark.createDataFrame([(i, f"{base} end{i}") for i in range(4)], "doc_id long, text string")
+    assert [x.n_links for x in jaccard_join.join_similar(rows, 3, 90).collect()] == [3] * 4
+
+
 @pytest.mark.parametrize("words,percent,length", [(3, 90, 11), (5, 80, 8)])
 def test_shortest_texts_that_one_more_word_leaves_similar(spark, words, percent, length):
     text = " ".join(WORDS[:length])
