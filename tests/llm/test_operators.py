@@ -189,6 +189,57 @@ def test_licences(spark):
     assert {x.text: x.licences for x in licences.scan(rows).collect()} == cases
 
 
+MIT = """Copyright (c) 2020 A Name
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+APACHE = """# Copyright 2020 A Name
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+"""
+GNU = """    This program is free software{} you can redistribute it and/or modify
+    it under the terms of the GNU {}General Public License as published by
+    the Free Software Foundation{} either version {} of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+
+
+def test_wrapped_licence_notices(spark):
+    bsd = "\n".join(f"  {i}. {licences.SENTENCES[x]}" for i, x in enumerate(("bsd-grant", "bsd-source", "bsd-binary")))
+    cases = {
+        MIT: ["MIT"], MIT.replace("Name\n", "Name\n\n"): ["MIT"], APACHE: ["Apache-2.0"],
+        GNU.format(":", "", ",", 3): ["GPL-3.0-or-later"], GNU.format(";", "", ";", 2): ["GPL-2.0-or-later"],
+        GNU.format(";", "Lesser ", ";", 2.1): ["LGPL-2.1-or-later"], GNU.format(":", "Affero ", ",", 3): ["AGPL-3.0-or-later"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+        "copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\n"
+        "which is available at https://www.eclipse.org/legal/epl-2.0/\n": ["EPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        f"{bsd}\n  3. Neither the name of Google Inc. nor the names of its\ncontributors may be used to endorse or promote products derived from\n"
+        "this software without specific prior written permission.": ["BSD-3-Clause"],
+        "This project is licensed under the GNU General Public License v2.0.": ["GPL-2.0-only"],
+        "It is not released under the MIT License.": [], "Released under the MIT License with exceptions.": [], "." * 50_000 + " " * 50_000: []}
+    rows = spark.createDataFrame([(x,) for x in cases], "text string")
+    assert {x.text: x.licences for x in licences.scan(rows).collect()} == cases
+
+
 def test_empty_tables(spark, docs, tokenizers):
     none = docs.limit(0)
     assert packing.pack(none, tokenizers["word_bpe_49k"][0], 1).count() == 0
