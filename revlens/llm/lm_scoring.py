@@ -1,9 +1,12 @@
 """Score documents by cross-entropy difference between two n-gram models.
 
 A target model learns from chosen documents, a background model from all.  Both
-are word-pair models over one vocabulary with the same smoothing and the same
-hashed counters, so that their losses on a text differ only by what they have
-read.  The lower the difference, the more a text is like the target.
+are word-pair models over one vocabulary with the same smoothing, so that their
+losses on a text differ only by what they have read.  The lower the difference,
+the more a text is like the target.
+
+The counts of words and of pairs are exact and stay in tables, which grow with
+the input.  Words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -12,24 +15,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.common import stored
 from revlens.llm.wordhash import MIXER, mixed, word_hashes
 
 TEXTS_AT_ONCE = 512
-VOCABULARY = 50_000  # most frequent words; all others count as one unknown word
-PAIRS = 1 << 19  # counters that all word pairs share
+KNOWN = 2  # occurrences from which a word is in the vocabulary; all others count as one unknown word
+UNKNOWN = 0
 SMOOTHING = 4.0  # occurrences that the single-word model is worth after each word
+MODELS = ("target", "background")
 
 
 @dataclass(frozen=True)
 class Models:
-    """Sorted hashes of the vocabulary, and per model its counts of words and of pairs."""
+    """Both models' counts: of each word and of what follows it (word, target, background, target_next,
+    background_next), and of each pair (before, word, target, background)."""
 
-    vocabulary: np.ndarray
-    target: tuple[np.ndarray, np.ndarray]
-    background: tuple[np.ndarray, np.ndarray]
+    words: DataFrame
+    pairs: DataFrame
 
 
 def text_slices(batches):
@@ -38,70 +43,65 @@ def text_slices(batches):
             yield batch.slice(start, TEXTS_AT_ONCE)
 
 
-def shared_vocabulary(docs: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words of all texts, sorted."""
-    def count(batches):
-        for batch in text_slices(batches):
-            words, counts = np.unique(word_hashes(batch.column(0))[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts.astype(np.int64))], ["word", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "word").limit(VOCABULARY).select("word").toArrow()
-    return np.sort(top.column(0).to_numpy().view(np.uint64))
-
-
-def word_ids(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids of all words (0: unknown), the pair counter of each with the word before it, and the texts' borders.
+def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For all words: a hash of each with the word before it, that word, the word, and the texts' borders.
 
     The first word of a text follows the unknown word.
     """
     words, at = word_hashes(texts)
-    if not len(words) or not len(vocabulary):
-        return np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), at
-    place = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-    ids = np.where(vocabulary[place] == words, place + 1, 0)
-    before = np.concatenate([[0], ids[:-1]])
-    before[at[:-1][at[:-1] < len(ids)]] = 0
-    pairs = mixed(before.astype(np.uint64) * MIXER + ids.astype(np.uint64)) % np.uint64(PAIRS)
-    return ids, pairs.astype(np.int64), at
-
-
-def train(docs: DataFrame) -> Models:
-    """Learn both models from ``docs`` (text, target boolean); null texts and flags count as empty and false.
+    before = np.concatenate([np.array([UNKNOWN], np.uint64), words[:-1]])[:len(words)]
+    before[at[:-1][at[:-1] < len(words)]] = UNKNOWN
+    return mixed(before * MIXER + words), before, words, at
 
-    Every task sums its counts before they are shuffled.  What returns has a
-    fixed size: one counter for each word of the vocabulary and for each of
-    ``PAIRS`` hashed pairs.
-    """
-    vocabulary = shared_vocabulary(docs)
-    slots = len(vocabulary) + 1 + PAIRS
 
+def distinct_pairs(docs: DataFrame) -> DataFrame:
+    """The word pairs of ``docs`` (text, target): pair, before, word, and how often they stand in target and in all texts."""
     def count(batches):
-        counts = np.zeros((2, slots), np.int64)
         for batch in text_slices(batches):
-            ids, pairs, at = word_ids(batch.column(0), vocabulary)
-            both = np.stack([ids, pairs + len(vocabulary) + 1])
+            pairs, before, words, at = word_pairs(batch.column(0))
             target = np.repeat(np.array(batch.column(1).fill_null(False).to_pylist(), bool), np.diff(at))
-            counts[0] += np.bincount(both[:, target].ravel(), minlength=slots)
-            counts[1] += np.bincount(both.ravel(), minlength=slots)
-        used = np.flatnonzero(counts[1])
-        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(x[used]) for x in counts)], ["slot", "target", "background"])
+            found, first, place = np.unique(pairs, return_index=True, return_inverse=True)
+            counts = [np.bincount(x, minlength=len(found)) for x in (place[target], place)]
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(x.view(np.int64)) for x in (found, before[first], words[first])), *map(pa.array, counts)],
+                ["pair", "before", "word", *MODELS])
 
-    found = (docs.select("text", "target").mapInArrow(count, "slot long, target long, background long")
-             .groupBy("slot").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow())
-    models = []
-    for name in ("target", "background"):
-        counts = np.zeros(slots, np.float32)
-        counts[found.column("slot").to_numpy()] = found.column(name).to_numpy()
-        models.append((counts[:len(vocabulary) + 1], counts[len(vocabulary) + 1:]))
-    return Models(vocabulary, *models)
+    return (docs.select("text", "target").mapInArrow(count, "pair long, before long, word long, target long, background long")
+            .groupBy("pair").agg(F.min("before").alias("before"), F.min("word").alias("word"), *(F.sum(x).alias(x) for x in MODELS)))
 
 
-def losses(model: tuple[np.ndarray, np.ndarray], ids: np.ndarray, before: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Negative log probability of each word after the one before it."""
-    words, together = model
-    alone = (words[ids] + 1.0) / (words.sum(dtype=np.float64) + len(words))
-    return -np.log((np.minimum(together[pairs], words[before]) + SMOOTHING * alone) / (words[before] + SMOOTHING))
+def train(docs: DataFrame) -> Models:
+    """Learn both models from ``docs`` (text, target boolean); null texts and flags count as empty and false."""
+    seen = stored(distinct_pairs(docs).drop("pair"), "pairs-seen")
+    known = stored(seen.groupBy("word").agg(F.sum("background").alias("n")).where(F.col("n") >= KNOWN).select("word"), "words-known")
+    for side in ("before", "word"):
+        names = known.select(F.col("word").alias(side), F.col("word").alias("name"))
+        seen = seen.join(names, side, "left").withColumn(side, F.coalesce("name", F.lit(UNKNOWN).cast("long"))).drop("name")
+    pairs = stored(seen.groupBy("before", "word").agg(*(F.sum(x).alias(x) for x in MODELS)), "pair-counts")
+    none = F.lit(0).cast("long")
+    sides = (pairs.select("word", *MODELS, *(none.alias(f"{x}_next") for x in MODELS))
+             .unionAll(pairs.select("before", none, none, *MODELS)))
+    words = sides.groupBy("word").agg(*(F.sum(x).alias(x) for x in sides.columns[1:]))
+    return Models(stored(words, "word-counts"), pairs)
+
+
+def pair_losses(pairs: DataFrame, models: Models) -> DataFrame:
+    """Negative log probability of each pair's word after the one before it, by either model: (pair, target_loss, background_loss)."""
+    counts = models.words.columns[1:]
+    size, *totals = models.words.agg(F.count("*"), *(F.sum(x) for x in MODELS)).first()
+    unknown = models.words.where(F.col("word") == UNKNOWN).first()
+    for side in ("before", "word"):
+        own = models.words.select(F.col("word").alias(side), F.col("word").alias("name"), *(F.col(x).alias(f"{side}_{x}") for x in counts))
+        pairs = pairs.join(own, side, "left").withColumn(side, F.coalesce("name", F.lit(UNKNOWN).cast("long"))).drop("name")
+    pairs = pairs.join(models.pairs, ["before", "word"], "left")
+
+    def loss(model: str, total: int | None) -> Column:
+        word, after = (F.coalesce(x, F.lit(unknown[y] if unknown else 0)) for x, y in
+                       ((f"word_{model}", model), (f"before_{model}_next", f"{model}_next")))
+        alone = (word + 1.0) / F.lit(float((total or 0) + max(size, 1)))
+        return -F.log((F.coalesce(model, F.lit(0)) + SMOOTHING * alone) / (after + SMOOTHING))
+
+    return pairs.select("pair", *(loss(x, total).alias(f"{x}_loss") for x, total in zip(MODELS, totals)))
 
 
 def score(docs: DataFrame, models: Models) -> DataFrame:
@@ -109,22 +109,23 @@ def score(docs: DataFrame, models: Models) -> DataFrame:
 
     Texts without words have losses and a score of 0.  Each row is scored for itself.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)  # of fixed size, see ``train``
-
-    def add(batches):
-        own = shared.value
+    def count(batches):
         for batch in text_slices(batches):
-            ids, pairs, at = word_ids(batch.column(1), own.vocabulary)
-            before = np.concatenate([[0], ids[:-1]])[:len(ids)]
-            before[at[:-1][at[:-1] < len(ids)]] = 0
-            counts = np.diff(at)
-            means = []
-            for model in (own.target, own.background):
-                sums = np.concatenate([[0.0], np.cumsum(losses(model, ids, before, pairs))])
-                means.append((sums[at[1:]] - sums[at[:-1]]) / np.maximum(counts, 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts), pa.array(means[0]), pa.array(means[1]), pa.array(means[0] - means[1])],
-                ["doc_id", "n_words", "target_loss", "background_loss", "score"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        add, "doc_id long, n_words long, target_loss double, background_loss double, score double")
+            pairs, _, _, at = word_pairs(batch.column(2))
+            rows = batch.column(1).to_numpy()
+            # A text without words has one pair that no table holds, which spreads such texts over the tasks.
+            found = [np.unique(pairs[a:b], return_counts=True) if b > a else (mixed(rows[i:i + 1].astype(np.uint64)), np.zeros(1, np.int64))
+                     for i, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist()))]
+            if found:
+                place = pa.array(np.repeat(np.arange(len(found)), [len(x) for x, _ in found]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(place), batch.column(1).take(place), pa.array(np.concatenate([x for x, _ in found]).view(np.int64)),
+                     pa.array(np.concatenate([n for _, n in found]))], ["doc_id", "row", "pair", "n"])
+
+    docs = docs.select(F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row"), "text")
+    own = docs.mapInArrow(count, "doc_id long, row long, pair long, n long")
+    losses = pair_losses(distinct_pairs(docs.withColumn("target", F.lit(False))).select("pair", "before", "word"), models)
+    sums = own.join(losses, "pair", "left").groupBy("row", "doc_id").agg(
+        F.sum("n").alias("n_words"), *(F.sum(F.col("n") * F.coalesce(f"{x}_loss", F.lit(0.0))).alias(x) for x in MODELS))
+    means = [F.col(x) / F.greatest("n_words", F.lit(1)) for x in MODELS]
+    return sums.select("doc_id", "n_words", means[0].alias("target_loss"), means[1].alias("background_loss"), (means[0] - means[1]).alias("score"))

@@ -171,6 +171,16 @@ def test_language_model_scores(spark):
     assert scores[98] == scores[99] == 0
 
 
+def test_language_models_count_every_word_and_pair(spark):
+    texts = [f"w{i} w{i + 1} w{i}" for i in range(0, 120_000, 2)]
+    rows = spark.createDataFrame([(i, x, i % 2 == 0) for i, x in enumerate([*texts, "once"])], "doc_id long, text string, target boolean")
+    models = lm_scoring.train(rows)
+    # Each even word stands twice; the odd ones and the last stand once and are unknown.
+    assert models.words.count() == 60_001 and models.pairs.count() == 120_001
+    found = lm_scoring.score(rows.where("doc_id < 2"), models).orderBy("doc_id").collect()
+    assert found[0].score < 0 < found[1].score
+
+
 def test_fingerprints(spark):
     text = "\n".join(prose(i, 12) for i in range(40))
     rows = [(text, text), (text, text.replace("\n", "\nnew ", 1)), (text, prose(99, 300)), ("", ""), ("", "x"), (None, "")]
