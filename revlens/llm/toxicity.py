@@ -26,9 +26,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 WORD = re.compile(r"\w+")
 LEAD_IN = b"0123456789abcdefghijklmnopqrstuv "  # stands in both dictionaries, so that each window compresses
 STEMS = range(4, 11)  # lengths of the word beginnings compared
-CORRELATED = 0.15  # least correlation of a toxic stem's presence with the label
 CERTAIN = 5.0  # least standard deviations between a toxic stem's rates in toxic and in ordinary texts
-SUPPORT = 0.02  # least share of the toxic texts that have a toxic stem
 ORDINARY_STEMS = 4000
 LEVEL = 3  # of compression
 GAINS = np.arange(2, 8)
@@ -69,8 +67,7 @@ def train_dictionaries(rows: Iterable[tuple[str, int]]) -> tuple[bytes, bytes]:
         both = (counts[0][stem] + counts[1][stem] + 0.5) / (sum(texts) + 1)
         return (toxic - ordinary) / (both * (1 - both) * sum(1 / max(x, 1) for x in texts)) ** 0.5
 
-    often, least = max(3, SUPPORT * texts[1]), max(CERTAIN, CORRELATED * sum(texts) ** 0.5)
-    toxic = sorted((x for x, n in counts[1].items() if n >= often and apart(x) > least), key=lambda x: (apart(x), x))
+    toxic = sorted((x for x, n in counts[1].items() if n >= 3 and apart(x) > CERTAIN), key=lambda x: (apart(x), x))
     common = sorted((x for x, _ in counts[0].most_common(2 * ORDINARY_STEMS) if apart(x) <= 1), key=lambda x: (counts[0][x], x))
     return tuple(f" {' '.join(x)} ".encode() + LEAD_IN for x in (toxic, common[-ORDINARY_STEMS:]))
 

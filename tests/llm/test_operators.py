@@ -162,6 +162,14 @@ def test_toxicity_on_held_out_rows(spark):
     assert all((x.score >= 0.7) == bool(x.toxic) for x in scored.collect())
 
 
+def test_rare_toxic_words_are_learned():
+    # Made-up words: one in a fifth of the toxic texts, one in a hundredth of them.
+    def text(i):
+        return f"{prose(i, 50)} {i:012d} {i:013d}" + (" grumblefoul" if i % 20 == 0 else " snarlwretch" if i % 400 == 4 else "")
+    toxic, _ = toxicity.train_dictionaries((text(i), int(i % 4 == 0)) for i in range(8000))
+    assert b" grumblefoul " in toxic and b" snarlwretch " in toxic
+
+
 def test_language_model_scores(spark):
     good, plain = ["sun sea sand shore"] * 40, ["tax form line item"] * 40
     rows = [(i, x, x in good) for i, x in enumerate(good + plain)] + [(98, "", None), (99, None, None)]
