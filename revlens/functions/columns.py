@@ -70,7 +70,8 @@ def has_visible_text(text: str | Column) -> Column:
 
 
 def strip_unicode_space(s: str | Column) -> Column:
-    return F.regexp_replace(col_of(s), rf"^{_UNICODE_SPACE}+|{_UNICODE_SPACE}+$", "")
+    # The space at the end is tried only from where its run begins, so long inner runs take linear time.
+    return F.regexp_replace(col_of(s), r"(?U)^\s++|(?<!\s)\s++\z", "")
 
 
 def contains_unicode_space(s: str | Column) -> Column:
@@ -126,6 +127,12 @@ def scaled_decimal(x: str | Column, nan_as_zero: bool = False) -> Column:
     return (v.cast("decimal(38,18)") * F.lit(_SCALE).cast("decimal(19,0)")).cast("decimal(38,0)")
 
 
+def unscaled(total: str | Column) -> Column:
+    """A sum of ``scaled_decimal`` values as a double."""
+    scale = F.lit(_SCALE).cast("decimal(19,0)")
+    return F.call_function("div", col_of(total), scale) + (col_of(total) % scale).cast("double") / F.lit(float(_SCALE))
+
+
 def round2_of_scaled(total: str | Column, count: str | Column) -> Column:
     """round2(total / count / 10**18) computed exactly: half-up by integer division."""
     n = col_of(count).cast("decimal(38,0)")

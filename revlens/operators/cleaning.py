@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.columns import epoch_year, has_visible_text, review_year, strip_unicode_space
+from revlens.operators.graph import connected_components
 from revlens.schema import REVIEW_COLUMNS
 
 
@@ -85,3 +86,22 @@ def review_quality_report(reviews: DataFrame) -> DataFrame:
     counts = reviews.agg(*[F.count_if(F.coalesce(checks[r], F.lit(False))).alias(r) for r in QUALITY_RULES])
     stack = ", ".join(f"'{r}', {r}" for r in QUALITY_RULES)
     return counts.select(F.expr(f"stack({len(QUALITY_RULES)}, {stack}) as (rule, n_rows)"))
+
+
+def copied_text_rings(cleaned: DataFrame, min_length: int = 100) -> DataFrame:
+    """Rings of reviewers connected through copied texts, directly or through others.
+
+    Texts are equal if they agree exactly after removing space, tab, CR and LF
+    around them; those of fewer than ``min_length`` code points are ignored,
+    since short phrases coincide by chance.  Each text ties its reviewers to the
+    smallest of them, so a text shared by thousands gives thousands of pairs,
+    not millions.  Returns reviewerID, ring_id (the ring's smallest reviewerID
+    by code points) and n_reviewers for everyone who shares a text.
+    """
+    trimmed = F.btrim("reviewText", F.lit(" \t\r\n"))
+    posted = (cleaned.filter((F.length(trimmed) >= min_length) & F.col("reviewerID").isNotNull())
+              .select("reviewerID", F.unhex(F.sha2(trimmed, 256)).alias("text_key")).distinct())
+    first = posted.groupBy("text_key").agg(F.min("reviewerID").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    rings = connected_components(posted.join(first, "text_key").select(F.col("reviewerID").alias("a"), F.col("first").alias("b")))
+    sizes = rings.groupBy("root").agg(F.count(F.lit(1)).alias("n_reviewers"))
+    return rings.join(sizes, "root").select(F.col("node").alias("reviewerID"), F.col("root").alias("ring_id"), "n_reviewers")

@@ -8,17 +8,10 @@ from pyspark.sql import functions as F
 from revlens.functions.columns import epoch_date
 
 
-def late_arrivals(landed: DataFrame, lines: DataFrame, limit_days: int = 30) -> DataFrame:
-    """Landed lines that arrived more than ``limit_days`` whole days after their review date.
-
-    Copies of a line share their arrival time, so one arrival per
-    (file_name, line_no) is joined back to the landed rows.
-    """
-    arrivals = lines.groupBy("file_name", "line_no").agg(F.min("arrived_at").alias("arrived_at"))
+def late_arrivals(landed: DataFrame, limit_days: int = 30) -> DataFrame:
+    """Landed lines (with ``arrived_at``) that arrived more than ``limit_days`` whole days after their review date."""
     days = F.floor((F.unix_seconds(F.col("arrived_at")) - F.col("unixReviewTime")) / F.lit(86400)).cast("long")
     return (landed.filter(F.col("unixReviewTime").isNotNull())
-            .select("file_name", "line_no", "asin", "unixReviewTime")
-            .join(arrivals, ["file_name", "line_no"])
             .select("file_name", "line_no", "asin", epoch_date("unixReviewTime").alias("review_date"),
                     "arrived_at", days.alias("days_late"))
             .filter(F.col("days_late") > limit_days))

@@ -6,20 +6,31 @@ rating, every product weighted equally.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.columns import round2_mean
+from revlens.functions.columns import round2_mean, round2_of_scaled
 from revlens.functions.strategies import STRATEGY_CODES
 
 
+def gap_metrics(stars: str = "avg_overall", predicted: str = "avg_predicted") -> list[Column]:
+    """Aggregates n_products, rmse and mae over the products that have both averages.
+
+    Both averages are whole hundredths, so their gaps are summed as integers:
+    equal data give equal metrics to the last digit, however Spark orders the rows.
+    """
+    gap = F.round((F.col(stars) - F.col(predicted)) * 100).cast("long")
+    n = F.count(gap)
+    return [n.alias("n_products"),
+            F.when(n > 0, F.sqrt(F.sum(gap * gap) / n) / 100).alias("rmse"),
+            F.when(n > 0, F.sum(F.abs(gap)) / n / 100).alias("mae")]
+
+
 def metrics(comparison: DataFrame, strategy: str) -> DataFrame:
     """One row: strategy, n_products, rmse, mae (NULL metrics when no product is compared)."""
-    gap = F.col("avg_overall") - F.col("avg_predicted")
-    return comparison.agg(F.lit(strategy).alias("strategy"),
-                          F.count(F.lit(1)).alias("n_products"),
-                          F.sqrt(F.avg(gap * gap)).alias("rmse"),
-                          F.avg(F.abs(gap)).alias("mae"))
+    return comparison.agg(F.lit(strategy).alias("strategy"), *gap_metrics())
 
 
 def _wide_product_averages(ratings_all: DataFrame, group: list[str], compat: bool = False) -> DataFrame:
@@ -48,10 +59,7 @@ def compare_strategies(ratings_all: DataFrame, compat: bool = False) -> DataFram
     the seven-way unpivot and the final aggregation work on product rows.
     """
     long = _long_comparison(_wide_product_averages(ratings_all, ["asin"], compat), ["asin"])
-    gap = F.col("avg_overall") - F.col("avg_predicted")
-    per = long.groupBy("strategy").agg(F.count(F.lit(1)).alias("n_products"),
-                                       F.sqrt(F.avg(gap * gap)).alias("rmse"),
-                                       F.avg(F.abs(gap)).alias("mae"))
+    per = long.groupBy("strategy").agg(*gap_metrics())
     codes = F.array(*[F.lit(c) for c in STRATEGY_CODES])
     # A strategy without compared products still gets its row, with NULL metrics.
     all_codes = ratings_all.sparkSession.range(1).select(F.explode(codes).alias("strategy"))
@@ -62,14 +70,40 @@ def compare_strategies(ratings_all: DataFrame, compat: bool = False) -> DataFram
     return full.select(F.row_number().over(w).cast("int").alias("rank"), "strategy", "n_products", "rmse", "mae")
 
 
+def metrics_of_totals(totals: DataFrame, codes: list[str] = STRATEGY_CODES) -> DataFrame:
+    """strategy, n_rated, n_products, rmse and mae from exact sums per product; always one row per strategy.
+
+    ``totals`` holds ``n_<x>`` and ``sum_<x>`` for the stars (``overall``) and each strategy.
+    """
+    averages = totals.select("*", *[round2_of_scaled(f"sum_{c}", f"n_{c}").alias(f"avg_{c}") for c in ("overall", *codes)])
+    found = averages.agg(*[F.struct(F.lit(c).alias("strategy"), F.coalesce(F.sum(f"n_{c}"), F.lit(0)).alias("n_rated"),
+                                    *gap_metrics(predicted=f"avg_{c}")).alias(c) for c in codes])
+    return found.select(F.inline(F.array(*codes)))
+
+
+def strategy_significance(ratings_all: DataFrame) -> DataFrame:
+    """For each pair of strategies: how much closer to the stars one comes per product, and how sure that is.
+
+    ``mean_diff`` is the mean over products of the first strategy's absolute
+    error minus the second's, negative when the first is closer;
+    ``std_error`` is its standard error.  A difference of less than two
+    standard errors may well be chance.  Only products rated by both
+    strategies of a pair count, each equally.  One pass computes all pairs.
+    """
+    wide = _wide_product_averages(ratings_all, ["asin"])
+    errors = wide.select(*[F.abs(F.col("avg_overall") - F.col(f"_avg_{c}")).alias(c) for c in STRATEGY_CODES])
+    pairs = [(a, b, F.col(a) - F.col(b)) for a, b in combinations(STRATEGY_CODES, 2)]
+    tests = errors.agg(*[F.struct(F.lit(a).alias("strategy_a"), F.lit(b).alias("strategy_b"), F.count(d).alias("n_products"),
+                                  F.avg(d).alias("mean_diff"), (F.stddev_samp(d) / F.sqrt(F.count(d))).alias("std_error"))
+                         .alias(f"{a}_{b}") for a, b, d in pairs])
+    return tests.select(F.inline(F.array(*tests.columns)))
+
+
 def strategy_metrics_by_year(ratings_all: DataFrame) -> DataFrame:
     """RMSE and MAE of every strategy per review year (years with a compared product)."""
     wide = _wide_product_averages(ratings_all.filter(F.col("year").isNotNull()), ["year", "asin"])
     long = _long_comparison(wide, ["year", "asin"])
-    gap = F.col("avg_overall") - F.col("avg_predicted")
-    return long.groupBy("strategy", "year").agg(F.count(F.lit(1)).alias("n_products"),
-                                                F.sqrt(F.avg(gap * gap)).alias("rmse"),
-                                                F.avg(F.abs(gap)).alias("mae"))
+    return long.groupBy("strategy", "year").agg(*gap_metrics())
 
 
 def agreement(lexicon_ratings: DataFrame, model_ratings: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.columns import compat_label_score, label_score
+from revlens.operators.cleaning import keep_rule
 
 
 def latest_sentence_labels(labels: DataFrame) -> DataFrame:
@@ -51,3 +52,17 @@ def label_vocabulary_report(labels: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("review_id").alias("n_reviews"))
             .select("label", "n_rows", "n_reviews",
                     label_score("label").alias("score"), compat_label_score("label").alias("compat_score")))
+
+
+def scoring_backlog(reviews: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct texts of cleaned reviews that the external model never scored: review_id, n_reviews, reviewText.
+
+    A text is done when any review with exactly that text has a label row.
+    Reviews meet the labels and each other by id and by the SHA-256 of their
+    text; only the one text of each listed id is fetched, at the end.
+    """
+    keyed = reviews.select("review_id", F.unhex(F.sha2("reviewText", 256)).alias("text_key"), keep_rule().alias("kept")).filter("text_key is not null")
+    done = keyed.join(labels.select("review_id"), "review_id", "left_semi").select("text_key").distinct()
+    waiting = (keyed.filter("kept").groupBy("text_key").agg(F.min("review_id").alias("review_id"), F.count(F.lit(1)).alias("n_reviews"))
+               .join(done, "text_key", "left_anti"))
+    return waiting.join(reviews.select("review_id", "reviewText"), "review_id").select("review_id", "n_reviews", "reviewText")

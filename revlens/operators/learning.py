@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,12 +74,55 @@ def star_bias_baseline(spark: SparkSession, cleaned: DataFrame, work_dir: str, l
     return nodes.select("kind", "id", F.col("n").cast("long").alias("n_reviews"), F.col("x").alias("bias"))
 
 
+POSITIONS = ["first", "middle", "last"]
+
+
+def learned_position_weights(scored: DataFrame, lam: float = 1.0) -> DataFrame:
+    """How much a review's first, middle and last sentences should count, learned from the stars.
+
+    Fits overall = intercept + the weighted scores of the first sentence, of the
+    mean of the middle ones and of the last, by least squares with a penalty of
+    ``lam`` on the squared weights.  ``scored`` holds overall and the ordered
+    ``scores``; reviews of fewer than three sentences have no middle and are
+    left out.  One aggregate sums up all products of the four values; only that
+    row reaches Spark's driver.  Returns term, weight and n_reviews; nothing
+    without reviews.
+    """
+    n = F.size("scores")
+    total = F.aggregate("scores", F.lit(0).cast("long"), lambda a, x: a + x)
+    first, last = F.get("scores", F.lit(0)), F.get("scores", n - 1)
+    rows = scored.filter((n >= 3) & F.col("overall").isNotNull()).select(
+        F.lit(1.0).alias("intercept"), first.cast("double").alias("first"), ((total - first - last) / (n - 2)).alias("middle"),
+        last.cast("double").alias("last"), "overall")
+    terms = ["intercept", *POSITIONS]
+    sums = rows.agg(*[F.sum(F.col(a) * F.col(b)).alias(f"{a}_{b}") for i, a in enumerate(terms) for b in [*terms[i:], "overall"]]).first()
+    spark, schema = scored.sparkSession, "term string, weight double, n_reviews long"
+    if sums.intercept_intercept is None:
+        return spark.createDataFrame([], schema)
+    products = np.array([[sums[f"{min(a, b, key=terms.index)}_{max(a, b, key=terms.index)}"] for b in terms] for a in terms])
+    weights = np.linalg.solve(products + np.diag([0.0, lam, lam, lam]), [sums[f"{a}_overall"] for a in terms])
+    return spark.createDataFrame([(t, float(w), int(sums.intercept_intercept)) for t, w in zip(terms, weights)], schema)
+
+
 def holdout_split(cleaned: DataFrame, id_col: str = "review_id") -> tuple[DataFrame, DataFrame]:
     """Training rows and test rows: the test rows are those whose id is 0 modulo 10."""
     test = F.pmod(F.col(id_col), F.lit(10)) == 0
     return cleaned.filter(~test), cleaned.filter(test)
 
 
+def word_shares(reviews: DataFrame, num_features: int) -> DataFrame:
+    """Add ``features``: each word's share of ``reviewText``, hashed into ``num_features`` places."""
+    from pyspark.ml.feature import HashingTF, Normalizer
+    words = reviews.withColumn("_words", tokens("reviewText"))
+    counted = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=num_features).transform(words)
+    return Normalizer(p=1.0, inputCol="_counts", outputCol="features").transform(counted).drop("_words", "_counts")
+
+
+def _fit_line(rows: DataFrame, label: str, reg: float, max_iter: int):
+    from pyspark.ml.regression import LinearRegression
+    return LinearRegression(labelCol=label, regParam=reg, solver="l-bfgs", maxIter=max_iter).fit(rows)
+
+
 def _text_features(df: DataFrame, lexicon: DataFrame | None) -> DataFrame:
     """Tokens of the text, plus lexicon sentence-score summaries when a lexicon is given."""
     from revlens.functions.strategies import strategy_column
@@ -167,40 +211,83 @@ def _np_mae(reviews: DataFrame, lexicon_tokens: DataFrame) -> float:
     return scored.agg(F.avg(F.abs(strategy_column("np", "scores") - F.col("overall")))).first()[0]
 
 
-def learn_lexicon_weights(train: DataFrame, given: DataFrame, min_reviews: int = 5, shrink: float = 20.0) -> DataFrame:
+def learn_lexicon_weights(train: DataFrame, given: DataFrame, min_reviews: int = 5, shrink: float = 20.0,
+                          folds: int = 3) -> DataFrame:
     """Integer weights -2..2 per token from the training stars, replacing or extending the given lexicon.
 
     For every token the mean stars of the training reviews containing it is
     shrunk toward the overall mean (pseudo-count ``shrink``) and scaled to a
-    weight.  Candidates -- the given lexicon, the learned weights, and the
-    given lexicon extended by learned weights for tokens it lacks -- are
-    compared on a validation part of the training rows (ids 1 modulo 10).  The one
-    with the lowest np-rating MAE is returned as learned from the other rows.  Tokens of fewer than ``min_reviews`` reviews get no learned weight.
+    weight; tokens of fewer than ``min_reviews`` reviews get none.  Candidates
+    are the given lexicon, the learned weights, and the given lexicon extended
+    by learned weights for tokens it lacks.  They are compared by
+    cross-validation within the training rows: each fold is rated with weights
+    learned from the others.  A learned kind is taken only if it beats the given
+    lexicon in every fold, and is then learned again from all training rows.
     """
-    held = F.pmod(F.col("review_id"), F.lit(10)) == 1
-    work = new_work_dir(train.sparkSession, "lexicon_weights")
+    spark = train.sparkSession
+    work = new_work_dir(spark, "lexicon_weights")
     words = F.array_distinct(F.flatten(F.transform(sentences(F.col("reviewText")), lambda s: tokens(s))))
-    # One pass over the texts serves all candidates.
-    counted = _stage(train.sparkSession, train.select("overall", held.alias("held"), F.explode_outer(words).alias("token"))
-                     .filter(F.col("token").isNotNull()).groupBy("token")
-                     .agg(F.count_if(~F.col("held")).alias("fit_n"), F.sum(F.when(~F.col("held"), F.col("overall"))).alias("fit_s"),
-                          F.count(F.lit(1)).alias("all_n"), F.sum("overall").alias("all_s")), f"{work}/tokens")
-    means = train.agg(F.avg(F.when(~held, F.col("overall"))).alias("fit"), F.avg("overall").alias("all")).first()
+    fold = F.pmod(F.xxhash64("review_id"), F.lit(folds)).cast("int")
+    # One pass over the texts serves all folds and candidates.
+    counted = _stage(spark, train.select("overall", fold.alias("fold"), F.explode_outer(words).alias("token"))
+                     .filter(F.col("token").isNotNull()).groupBy("token", "fold")
+                     .agg(F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s")), f"{work}/tokens")
     cleaned_given = clean_lexicon(given).withColumn("weight", F.greatest(F.lit(-2), F.least(F.lit(2), F.col("weight"))))
 
-    def candidate(kind: str, scale: float, rows: str) -> DataFrame:
+    def candidate(kind: str, scale: float, left_out: int | None) -> DataFrame:
         if kind == "given":
             return cleaned_given
-        n, s, mean = F.col(f"{rows}_n"), F.col(f"{rows}_s"), F.lit(means[rows])
-        shrunk = (s + F.lit(shrink) * mean) / (n + F.lit(shrink)) - mean
+        seen = F.lit(True) if left_out is None else F.col("fold") != left_out
+        mean = train.filter(F.lit(True) if left_out is None else fold != left_out).agg(F.avg("overall")).first()[0]
+        totals = counted.filter(seen).groupBy("token").agg(F.sum("n").alias("n"), F.sum("s").alias("s")).filter(F.col("n") >= min_reviews)
+        shrunk = (F.col("s") + F.lit(shrink) * F.lit(mean)) / (F.col("n") + F.lit(shrink)) - F.lit(mean)
         weight = F.greatest(F.lit(-2), F.least(F.lit(2), F.round(shrunk * F.lit(scale)))).cast("int")
-        learned = counted.filter(n >= min_reviews).select("token", weight.alias("weight")).filter(F.col("weight") != 0)
+        learned = totals.select("token", weight.alias("weight")).filter(F.col("weight") != 0)
         if kind == "learned":
             return learned
         return cleaned_given.unionByName(learned.join(cleaned_given.select("token"), "token", "left_anti"))
 
     kinds = [("given", 0.0), *((kind, scale) for scale in (1.0, 2.0, 4.0) for kind in ("learned", "extended"))]
-    validation = _stage(train.sparkSession, train.filter(held).select("review_id", "overall", "reviewText"), f"{work}/validation")
-    errors = [_np_mae(validation, candidate(*kind, "fit")) for kind in kinds]
-    best = min(range(len(kinds)), key=lambda i: float("inf") if errors[i] is None else errors[i])
-    return candidate(*kinds[best], "fit").filter(F.col("weight") != 0).select("token", F.col("weight").cast("int"))
+    errors = {kind: [] for kind in kinds}
+    for i in range(folds):
+        held = train.filter(fold == i).select("review_id", "overall", "reviewText")
+        for kind in kinds:
+            error = _np_mae(held, candidate(*kind, i))
+            errors[kind].append(float("inf") if error is None else error)
+    better = [kind for kind in kinds[1:] if all(a < b for a, b in zip(errors[kind], errors[kinds[0]]))]
+    best = min(better, key=lambda kind: sum(errors[kind]), default=kinds[0])
+    return candidate(*best, None).filter(F.col("weight") != 0).select("token", F.col("weight").cast("int"))
+
+
+def extend_model_ratings(cleaned: DataFrame, rated: DataFrame, num_features: int = 1 << 15,
+                         regs: tuple[float, ...] = (0.1, 0.3, 1.0), max_iter: int = 60) -> DataFrame:
+    """Predict the external model's rating of every review that it did not score, from the text alone.
+
+    ``rated`` holds review_id and rating of the reviews that it scored.  A
+    rating is a mean over sentences, so a linear model reads each word's share
+    of the text, hashed into ``num_features`` places; its penalty is chosen on a
+    tenth of the training rows.  Reviews whose id is 0 modulo 10 are test rows
+    and play no part in training.  Returns review_id, predicted (1 to 5) and
+    is_test for the test rows and the unscored reviews.  Without training rows
+    everything is predicted as 3.
+    """
+    known = rated.filter("rating is not null").select("review_id", "rating")
+    texts = cleaned.select("review_id", "reviewText")
+    scored_train, _ = holdout_split(known)
+    train = _stage(cleaned.sparkSession, word_shares(texts.join(scored_train, "review_id"), num_features).select("review_id", "rating", "features"),
+                   f"{new_work_dir(cleaned.sparkSession, 'model_ratings')}/train")
+    is_test = F.pmod("review_id", F.lit(10)) == 0
+    wanted = (texts.join(known.select("review_id", F.lit(True).alias("scored")), "review_id", "left")
+              .select("review_id", "reviewText", (F.col("scored").isNotNull() & is_test).alias("is_test"), F.col("scored").isNull().alias("_open"))
+              .filter(F.col("_open") | F.col("is_test")))
+    if train.isEmpty():
+        return wanted.select("review_id", F.lit(3.0).alias("predicted"), "is_test")
+
+    held = F.pmod("review_id", F.lit(10)) == 1
+    best = regs[0]
+    if not train.filter(held).isEmpty() and not train.filter(~held).isEmpty():
+        errors = {reg: _fit_line(train.filter(~held), "rating", reg, max_iter).transform(train.filter(held)).agg(F.avg(F.abs(F.col("prediction") - F.col("rating")))).first()[0]
+                  for reg in regs}
+        best = min(errors, key=errors.get)
+    predicted = F.greatest(F.lit(1.0), F.least(F.lit(5.0), F.col("prediction")))
+    return _fit_line(train, "rating", best, max_iter).transform(word_shares(wanted, num_features)).select("review_id", predicted.alias("predicted"), "is_test")

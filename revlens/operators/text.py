@@ -23,23 +23,12 @@ from pyspark.sql import functions as F
 from revlens.functions.columns import score_label
 from revlens.functions.text import TOKEN_PATTERN, normalized_lower, sentences, tokens
 from revlens.operators.lexicon import clean_lexicon, lexicon_for_lookup
-
-
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it is read from fewer files than cores.
-
-    Text work is CPU-bound; a single large parquet row group would otherwise
-    be split, tokenised and scored by one task.  Tables of at least as many
-    files as cores (any large corpus) and tables in memory keep their plan.
-    Only file names are looked at, so this starts no job.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 0 < len(df.inputFiles()) < cores else df
+from revlens.session import checkpoint_root
 
 
 def review_sentences(cleaned: DataFrame, id_col: str = "review_id", text_col: str = "reviewText") -> DataFrame:
     """One row per sentence: review_id, pos (0-based), n (sentences in the review), sentence."""
-    narrow = spread_over_cores(cleaned.select(F.col(id_col).alias("review_id"), F.col(text_col).alias("_text")))
+    narrow = cleaned.select(F.col(id_col).alias("review_id"), F.col(text_col).alias("_text"))
     arr = narrow.select("review_id", sentences(F.col("_text")).alias("_s"))
     return (arr.select("review_id", F.posexplode_outer("_s").alias("pos", "sentence"), F.size("_s").alias("n"))
             .filter(F.col("pos").isNotNull()).select("review_id", "pos", "n", "sentence"))
@@ -69,7 +58,7 @@ def score_reviews(reviews: DataFrame, lexicon: DataFrame, keep: Sequence[str] =
     """
     lex = lookup if lookup is not None else lexicon_for_lookup(lexicon)
     keep = list(keep)
-    narrow = spread_over_cores(reviews.select(F.col(id_col).alias("review_id"), *keep, F.col(text_col).alias("_text")))
+    narrow = reviews.select(F.col(id_col).alias("review_id"), *keep, F.col(text_col).alias("_text"))
     split = narrow.select("review_id", *keep, sentences(normalized_lower(F.col("_text"))).alias("_s"))
     by_sentence = split.select("review_id", *keep, F.size("_s").alias("n"),
                                F.posexplode_outer("_s").alias("pos", "_sentence"))
@@ -133,7 +122,7 @@ def unknown_token_frequency(reviews: DataFrame, lexicon: DataFrame, k: int = 100
     rows per partition reach the final ordering.
     """
     lex = clean_lexicon(lexicon).select("token")
-    narrow = spread_over_cores(reviews.select(F.col(text_col).alias("_text")))
+    narrow = reviews.select(F.col(text_col).alias("_text"))
     # No token reaches over a sentence's end, so the whole text can be cut at once.
     words = narrow.select(F.sort_array(tokens(F.col("_text"))).alias("_words"))
     toks = (words.select("_words", F.posexplode_outer("_words").alias("_k", "token")).filter(F.col("token").isNotNull())
@@ -145,3 +134,36 @@ def unknown_token_frequency(reviews: DataFrame, lexicon: DataFrame, k: int = 100
     from pyspark.sql import Window
     w = Window.orderBy(F.desc("n_occurrences"), F.asc("token"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "token", "n_occurrences", "n_reviews")
+
+
+def product_aspect_sentiment(cleaned: DataFrame, lexicon: DataFrame, min_sentences: int = 20) -> DataFrame:
+    """What buyers praise or criticise: the mean score of a product's sentences that mention a word.
+
+    Words of the lexicon carry the sentiment themselves and are left out.  Each
+    sentence is scored once and counts once per distinct word; products and
+    words are summed up together, and pairs of fewer than ``min_sentences``
+    sentences are dropped before anything is joined.  Returns asin, token,
+    n_sentences, mean_score and product_score, the mean over all sentences of
+    the product.  ``cleaned`` needs review_id (unique), asin and reviewText.
+    """
+    lex = clean_lexicon(lexicon)
+    split = cleaned.select("review_id", "asin", sentences(normalized_lower(F.col("reviewText"))).alias("_s"))
+    by_sentence = (split.select("review_id", "asin", F.posexplode_outer("_s").alias("pos", "_sentence")).filter("pos is not null")
+                   .select("review_id", "asin", "pos", F.regexp_extract_all("_sentence", F.lit(TOKEN_PATTERN), 0).alias("_words")))
+    by_token = by_sentence.select("*", F.posexplode_outer("_words").alias("_k", "token"))
+    begins = F.coalesce(F.col("_k") == 0, F.lit(True))  # carries the sentence's words and its product
+    rows = (by_token.select("review_id", "pos", begins.alias("_begins"), F.when(begins, F.col("asin")).alias("asin"),
+                            F.when(begins, F.array_distinct("_words")).alias("_words"), "token")
+            .join(lex, "token", "left").filter(F.col("_begins") | (F.col("weight") != 0)))
+    scored = rows.groupBy("review_id", "pos").agg(
+        F.first("asin", ignorenulls=True).alias("asin"), F.first("_words", ignorenulls=True).alias("_words"),
+        F.greatest(F.lit(1), F.least(F.lit(5), F.lit(3) + F.coalesce(F.sum("weight"), F.lit(0)))).alias("score"))
+    # The NULL word stands for the sentence itself, which makes the product's own mean.
+    mentions = scored.select("asin", "score", F.explode_outer(F.array_append("_words", F.lit(None).cast("string"))).alias("token"))
+    checkpoint_root(cleaned.sparkSession)
+    counts = (mentions.groupBy("asin", "token").agg(F.count(F.lit(1)).alias("n_sentences"), F.sum("score").alias("_sum"))
+              .filter((F.col("n_sentences") >= min_sentences) | F.col("token").isNull())).checkpoint()
+    mean = F.col("_sum") / F.col("n_sentences")
+    products = counts.filter("token is null").select("asin", mean.alias("product_score"))
+    return (counts.filter("token is not null").join(lex.select("token"), "token", "left_anti").join(products, "asin")
+            .select("asin", "token", "n_sentences", mean.alias("mean_score"), "product_score"))

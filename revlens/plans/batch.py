@@ -64,6 +64,11 @@ def shared_text_reviews(spark: SparkSession, base: str) -> DataFrame:
     return cleaning.shared_text_reviews(_cleaned(spark, base))
 
 
+def copied_text_rings(spark: SparkSession, base: str, min_length: int = 100) -> DataFrame:
+    """Rings of reviewers whose stars may not be independent opinions, since they posted the same texts."""
+    return cleaning.copied_text_rings(_cleaned(spark, base), min_length)
+
+
 # ----------------------------------------------------------------------------- lexicon and text
 
 def clean_lexicon(spark: SparkSession, base: str) -> DataFrame:
@@ -106,6 +111,11 @@ def unknown_token_frequency(spark: SparkSession, base: str, k: int = 1000) -> Da
     return text.unknown_token_frequency(_cleaned(spark, base), tables.read_lexicon(spark, base), k=k)
 
 
+def product_aspect_sentiment(spark: SparkSession, base: str, min_sentences: int = 20) -> DataFrame:
+    """The mean sentiment of the sentences that mention each frequent word of a product's reviews."""
+    return text.product_aspect_sentiment(_cleaned(spark, base), tables.read_lexicon(spark, base), min_sentences)
+
+
 # ----------------------------------------------------------------------------- ratings
 
 def review_ratings_all(spark: SparkSession, base: str) -> DataFrame:
@@ -231,7 +241,14 @@ def compare_all_strategies_compat(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lexicon_vs_model_agreement(spark: SparkSession, base: str) -> DataFrame:
-    return evaluation.agreement(_ratings_all(spark, base), _model_ratings_wide(spark, base))
+    # Only reviews with labels are scored.
+    labelled = _cleaned(spark, base).join(tables.read_sentence_labels(spark, base).select("review_id"), "review_id", "left_semi")
+    return evaluation.agreement(ratings.rate_cleaned_reviews(labelled, tables.read_lexicon(spark, base)), _model_ratings_wide(spark, base))
+
+
+def strategy_significance(spark: SparkSession, base: str) -> DataFrame:
+    """Whether one strategy really comes closer to the stars than another, for each pair of strategies."""
+    return evaluation.strategy_significance(_ratings_all(spark, base))
 
 
 def strategy_metrics_by_year(spark: SparkSession, base: str) -> DataFrame:
@@ -242,10 +259,6 @@ def strategy_metrics_by_year(spark: SparkSession, base: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- model labels
 
-def latest_sentence_labels(spark: SparkSession, base: str) -> DataFrame:
-    return _latest_labels(spark, base)
-
-
 def sentence_scores(spark: SparkSession, base: str) -> DataFrame:
     return _model_scores(spark, base)
 
@@ -254,6 +267,11 @@ def label_vocabulary_report(spark: SparkSession, base: str) -> DataFrame:
     return labels.label_vocabulary_report(tables.read_sentence_labels(spark, base))
 
 
+def scoring_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """The distinct review texts that the external sentence model still has to score."""
+    return labels.scoring_backlog(tables.read_reviews(spark, base), tables.read_sentence_labels(spark, base))
+
+
 def _model_rating(spark: SparkSession, base: str, code: str) -> DataFrame:
     return ratings.model_strategy_ratings(labels.score_arrays(_model_scores(spark, base)), code)
 
@@ -339,8 +357,8 @@ def line_field_report(spark: SparkSession, base: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, base: str, limit_days: int = 30) -> DataFrame:
     from revlens.sources import lines
     from revlens.operators.deliveries import late_arrivals as _late
-    delivered = tables.read_review_lines(spark, base)
-    return _late(lines.land_review_files(delivered), delivered, limit_days)
+    parsed = lines.parse_review_lines(lines.distinct_lines(tables.read_review_lines(spark, base)))
+    return _late(lines.landed_rows(parsed, extra=["arrived_at"]), limit_days)
 
 
 # ----------------------------------------------------------------------------- learned models
@@ -363,3 +381,16 @@ def lexicon_weight_learning(spark: SparkSession, base: str) -> DataFrame:
     from revlens.operators import learning
     train, _ = learning.holdout_split(_cleaned(spark, base))
     return learning.learn_lexicon_weights(train, tables.read_lexicon(spark, base))
+
+
+def learned_position_weights(spark: SparkSession, base: str, lam: float = 1.0) -> DataFrame:
+    """Weights of a review's first, middle and last sentences, learned from the stars."""
+    from revlens.operators import learning
+    return learning.learned_position_weights(_scored(spark, base), lam)
+
+
+def extend_model_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Predictions of the external model's mean sentence score for the reviews that it did not score."""
+    from revlens.operators import learning
+    rated = _model_ratings_wide(spark, base).select("review_id", F.col("np").alias("rating"))
+    return learning.extend_model_ratings(_cleaned(spark, base), rated)

@@ -22,14 +22,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.functions.columns import epoch_date
+from revlens.functions.columns import epoch_date, review_year, round2_of_scaled, unscaled
 from revlens.functions.strategies import resolve_code, strategy_column
-from revlens.operators import cleaning, evaluation, labels, products, text, trends
-from revlens.plans import batch
+from revlens.operators import cleaning, evaluation, labels, products, ratings, text, trends
+from revlens.plans import batch, upkeep
 from revlens.session import new_work_dir
 from revlens.sinks import text as sinks
 from revlens.sources import lines as line_ops
 from revlens.sources import tables
+from revlens.sources.keyed import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -102,15 +103,30 @@ def rate_and_evaluate_json(spark: SparkSession, base: str, code: str = "np", out
     return evaluate_and_write(spark, rate_with_lexicon(landed, tables.read_lexicon(spark, base), code), code, out)
 
 
-def rate_and_evaluate_json_files(spark: SparkSession, path: str, lexicon: DataFrame, code: str = "np",
-                                 out_dir: str | None = None) -> DataFrame:
-    """The job over JSON Lines files at ``path``, read as text and parsed with the explicit schema."""
-    out = out_dir or new_work_dir(spark, "rate_and_evaluate_files")
-    raw = spark.read.text(path).select(F.input_file_name().alias("file_name"),
-                                       F.monotonically_increasing_id().alias("line_no"),
-                                       F.current_timestamp().alias("arrived_at"), F.col("value").alias("line"))
-    landed = line_ops.landed_rows(line_ops.parse_review_lines(raw))
-    return evaluate_and_write(spark, rate_with_lexicon(landed, lexicon, code), code, out)
+def evaluate_review_folder(spark: SparkSession, folder: str, lexicon: DataFrame, code: str = "np",
+                           out_dir: str | None = None) -> DataFrame:
+    """Rating evaluation and yearly counts of a folder of JSON Lines review files.
+
+    One scan parses the files with the explicit schema and rates the reviews
+    that cleaning keeps; both jobs go on from one narrow row per line.
+    Unreadable lines count as lines and harm no other; so do lines without a
+    year in their date, which ``<out>/year_counts`` leaves out.  Besides it, the
+    four outputs of ``evaluate_and_write`` are written.  Returns strategy,
+    n_lines, n_kept, n_products, rmse and mae.
+    """
+    out = out_dir or new_work_dir(spark, "evaluate_review_folder")
+    kept = F.coalesce(cleaning.keep_rule(), F.lit(False))
+    read = tables.read_reviews_json(spark, folder).select(
+        F.monotonically_increasing_id().alias("review_id"), "asin", "overall", review_year("reviewTime").alias("year"),
+        kept.alias("kept"), F.when(kept, F.col("reviewText")).alias("reviewText"))
+    scored = text.score_reviews(read, lexicon, keep=("asin", "overall", "year", "kept"))
+    lines = _stage(spark, scored.select("asin", "overall", "year", "kept", strategy_column(resolve_code(code), "scores").alias("predicted")),
+                   f"{out}/_work/{code}_lines")
+    sinks.write_lines(sinks.year_count_lines(lines.filter("year is not null").groupBy("year").agg(F.count(F.lit(1)).alias("n_reviews"))),
+                      f"{out}/year_counts")
+    counts = lines.agg(F.count(F.lit(1)).alias("n_lines"), F.count_if("kept").alias("n_kept")).first()
+    return evaluate_and_write(spark, lines.filter("kept"), code, out).select(
+        "strategy", F.lit(counts.n_lines).cast("long").alias("n_lines"), F.lit(counts.n_kept).cast("long").alias("n_kept"), "n_products", "rmse", "mae")
 
 
 def rate_and_evaluate_labelled(spark: SparkSession, base: str, code: str = "np",
@@ -150,16 +166,6 @@ def yearly_review_volume(spark: SparkSession, base: str, out_dir: str | None = N
     return series
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    from pyspark.errors import AnalysisException
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def land_delivery(spark: SparkSession, delivered: DataFrame, reviews_dir: str, quarantine_dir: str) -> DataFrame:
     """Append the valid lines of a delivery to a reviews table once; quarantine the rest once.
 
@@ -184,10 +190,10 @@ def land_delivery(spark: SparkSession, delivered: DataFrame, reviews_dir: str, q
     # The delivery spans few arrival days; naming them lets the scan skip every other partition.
     days = [r.arrival_day for r in parsed.select("arrival_day").distinct().collect()]
     for rows, target in ((landed, reviews_dir), (rejects, quarantine_dir)):
-        done = _read_or_empty(spark, target, rows.schema).filter(F.col("arrival_day").isin(days)).select(*keys)
+        done = tables.read_or_empty(spark, target, rows.schema).filter(F.col("arrival_day").isin(days)).select(*keys)
         rows.join(done, keys, "left_anti").write.mode("append").partitionBy("arrival_day").parquet(target)
     parsed.unpersist()
-    target = _read_or_empty(spark, reviews_dir, landed.schema).drop("arrival_day")
+    target = tables.read_or_empty(spark, reviews_dir, landed.schema).filter(F.col("arrival_day").isin(days)).drop("arrival_day")
     return target.join(delivered.select(*keys).distinct(), keys, "left_semi")
 
 
@@ -201,72 +207,45 @@ def land_review_files(spark: SparkSession, base: str, out_dir: str | None = None
     return land_delivery(spark, tables.read_review_lines(spark, base), f"{out}/reviews", f"{out}/quarantine")
 
 
-STATS_COLUMNS = ["asin", "n_reviews", "sum_overall"]
+def incremental_product_stats_merge(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Build a table of star sums per product from the corpus, then merge the delivery in ``review_lines`` into it."""
+    totals = upkeep.star_totals(spark, out_dir or new_work_dir(spark, "product_stats"))
+    totals.start(cleaning.clean_reviews(tables.read_reviews(spark, base)))
+    totals.merge(tables.read_review_lines(spark, base))
+    return totals.read().select("asin", F.col("n_overall").alias("n_reviews"), unscaled("sum_overall").alias("sum_overall"),
+                                round2_of_scaled("sum_overall", "n_overall").alias("avg_overall"))
 
 
-def product_star_sums(reviews: DataFrame) -> DataFrame:
-    return reviews.groupBy("asin").agg(F.count(F.lit(1)).alias("n_reviews"), F.sum("overall").alias("sum_overall"))
+def refresh_strategy_metrics(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Compare all seven strategies over the stored corpus and a new delivery, rating only what is new.
 
+    The first run over an ``out_dir`` rates the corpus and keeps each product's
+    exact sums there; every run then rates the lines of ``review_lines`` that
+    it has not merged before and adds them.  Equal to rating everything at once.
+    """
+    lexicon = tables.read_lexicon(spark, base)
+    totals = upkeep.strategy_totals(spark, out_dir or new_work_dir(spark, "strategy_metrics"), lexicon)
+    if totals.table.version() < 0:
+        totals.start(ratings.rate_cleaned_reviews(cleaning.clean_reviews(tables.read_reviews(spark, base)), lexicon))
+    totals.merge(tables.read_review_lines(spark, base))
+    return evaluation.metrics_of_totals(totals.read())
 
-def _latest_version(spark: SparkSession, table_dir: str) -> int:
-    """Highest committed version of a versioned table (-1 when there is none)."""
-    marker = _read_or_empty(spark, f"{table_dir}/_commits", "version long")
-    row = marker.agg(F.max("version").alias("v")).first()
-    return -1 if row.v is None else int(row.v)
 
+LABEL_SCHEMA = "review_id long, pos int, n int, label string, scored_at timestamp"
 
-def _commit(spark: SparkSession, table_dir: str, version: int) -> None:
-    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{table_dir}/_commits")
 
+def label_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, LABEL_SCHEMA, "review_id")
 
-def merge_delivery_into_stats(spark: SparkSession, stats_dir: str, delivered: DataFrame) -> DataFrame:
-    """Upsert a delivery's valid lines into the per-product star statistics table.
 
-    The table is versioned below ``stats_dir``: version N+1 is the full outer
-    merge of version N with the per-product sums of the lines not merged
-    before, and the merged line keys are recorded with the version.  A version
-    counts once its commit marker is written, so a stop in between leaves the
-    previous version current and the rerun recomputes the same next version.
-    Merging the same delivery again adds nothing.
-    """
-    keys = ["file_name", "line_no"]
-    current = _latest_version(spark, stats_dir)
-    if current < 0:
-        raise RuntimeError(f"no statistics table at {stats_dir}; create it with init_stats_table")
-    stats = spark.read.parquet(f"{stats_dir}/v={current}/stats")
-    merged_keys = spark.read.parquet(*[f"{stats_dir}/v={v}/lines" for v in range(current + 1)])
-    landed = line_ops.land_review_files(delivered)
-    new = landed.join(merged_keys, keys, "left_anti")
-    new = _stage(spark, new.select(*keys, "asin", "overall"), f"{stats_dir}/v={current + 1}/lines")
-    delta = product_star_sums(new).select("asin", F.col("n_reviews").alias("dn"), F.col("sum_overall").alias("ds"))
-    merged = (stats.join(delta, on=stats["asin"].eqNullSafe(delta["asin"]), how="full")
-              .select(F.coalesce(stats["asin"], delta["asin"]).alias("asin"),
-                      (F.coalesce("n_reviews", F.lit(0)) + F.coalesce("dn", F.lit(0))).alias("n_reviews"),
-                      (F.coalesce("sum_overall", F.lit(0.0)) + F.coalesce("ds", F.lit(0.0))).alias("sum_overall")))
-    merged.write.mode("overwrite").parquet(f"{stats_dir}/v={current + 1}/stats")
-    _commit(spark, stats_dir, current + 1)
-    return read_stats(spark, stats_dir)
-
-
-def init_stats_table(spark: SparkSession, stats_dir: str, cleaned: DataFrame) -> None:
-    """Version 0 of the statistics table: per-product sums over cleaned reviews."""
-    product_star_sums(cleaned).write.mode("overwrite").parquet(f"{stats_dir}/v=0/stats")
-    spark.createDataFrame([], "file_name string, line_no long, asin string, overall double") \
-         .write.mode("overwrite").parquet(f"{stats_dir}/v=0/lines")
-    _commit(spark, stats_dir, 0)
-
-
-def read_stats(spark: SparkSession, stats_dir: str) -> DataFrame:
-    """The current version: asin, n_reviews, sum_overall and avg_overall = round2(sum / n)."""
-    from revlens.functions.columns import round2
-    v = _latest_version(spark, stats_dir)
-    stats = spark.read.parquet(f"{stats_dir}/v={v}/stats")
-    return stats.select("asin", "n_reviews", "sum_overall",
-                        round2(F.col("sum_overall") / F.col("n_reviews")).alias("avg_overall"))
+def replace_older_runs(current: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Merge of a label table: a review's newest run replaces its older labels whole."""
+    columns = ["review_id", "pos", "label", "scored_at"]
+    return labels.latest_sentence_labels(current.select(*columns).unionByName(delivered.select(*columns)))
 
 
-def incremental_product_stats_merge(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Build the statistics table from the corpus, then merge the delivery in ``review_lines`` into it."""
-    out = out_dir or new_work_dir(spark, "product_stats")
-    init_stats_table(spark, out, cleaning.clean_reviews(tables.read_reviews(spark, base)))
-    return merge_delivery_into_stats(spark, out, tables.read_review_lines(spark, base))
+def latest_sentence_labels(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert the scoring runs in ``sentence_labels`` into a table of each review's current labels, and return it."""
+    table = label_table(spark, out_dir or new_work_dir(spark, "sentence_labels"))
+    table.update(table.version() + 1, tables.read_sentence_labels(spark, base), replace_older_runs)
+    return table.read()

@@ -55,15 +55,21 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     """
     # An object that repeats a key is valid JSON; its last value counts.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    s = stripped_line("line")
+    s = F.col("_s")
     # The parser ignores what follows the first value.  Put into an array and into an object, a line
     # parses both times and gives one element only if nothing follows its own value.
     inside = F.try_parse_json(F.concat(F.lit("["), s, F.lit("]")))
-    v = F.when(F.try_parse_json(F.concat(F.lit('{"v":'), s, F.lit("}"))).isNotNull()
-               & F.try_variant_get(inside, "$[1]", "variant").isNull(), F.try_variant_get(inside, "$[0]", "variant"))
-    is_object = F.coalesce(s.startswith("{") & s.endswith("}") & v.isNotNull(), F.lit(False))
-    parsed = lines.select("*", s.alias("_s"), v.alias("_v")) \
-                  .select("*", F.from_json("_s", REVIEW_SOURCE_SCHEMA).alias("_j"), is_object.alias("is_object"))
+    closed = F.try_parse_json(F.concat(F.lit('{"v":'), s, F.lit("}"))).isNotNull()
+    found = F.struct(inside.alias("inside"), closed.alias("closed"), F.from_json(s, REVIEW_SOURCE_SCHEMA).alias("j"))
+    # One-element generators keep the optimiser from copying the parsers into every expression that reads their result.
+    columns = ["file_name", "line_no", "arrived_at", "line"]
+    parsed = (lines.select(*columns, F.explode_outer(F.array(stripped_line("line"))).alias("_s"))
+              .select(*columns, "_s", F.explode_outer(F.array(found)).alias("_f")))
+    inside = F.col("_f.inside")
+    v = F.when(F.col("_f.closed") & F.try_variant_get(inside, "$[1]", "variant").isNull(), F.try_variant_get(inside, "$[0]", "variant"))
+    is_object = F.coalesce(s.startswith("{") & s.endswith("}") & F.col("_v").isNotNull(), F.lit(False))
+    parsed = (parsed.select(*columns, "_s", F.col("_f.j").alias("_j"), F.explode_outer(F.array(v)).alias("_v"))
+              .select("*", is_object.alias("is_object")))
     vv = F.col("_v")
     types = {f: _type_of(vv, f) for f in SOURCE_FIELD_NAMES}
     j = {f: F.col(f"_j.{f}") for f in SOURCE_FIELD_NAMES}

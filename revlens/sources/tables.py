@@ -6,7 +6,9 @@ source's JSON Lines format is read with its explicit schema, never inferred.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from revlens.schema import REVIEW_SCHEMA, REVIEW_SOURCE_SCHEMA
 
@@ -47,13 +49,16 @@ def read_reviews_json(spark: SparkSession, path: str, with_corrupt: bool = False
     schema = REVIEW_SOURCE_SCHEMA
     reader = spark.read.option("mode", "PERMISSIVE")
     if with_corrupt:
-        from pyspark.sql import types as T
         schema = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
         reader = reader.option("columnNameOfCorruptRecord", "_corrupt_record")
     return reader.schema(schema).json(path)
 
 
-def reviews_sql(spark: SparkSession, reviews: DataFrame, query: str, view: str = "reviews") -> DataFrame:
-    """Register ``reviews`` as a temporary view and run ``query`` against it."""
-    reviews.createOrReplaceTempView(view)
-    return spark.sql(query)
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The parquet table at ``path``, or an empty one if nothing was ever written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -1,40 +1,27 @@
 """Streaming jobs over raw review lines and model label runs.
 
-Landing skips the lines that its tables already hold.  The other jobs over
-lines remove repeated deliveries of a line with Spark's stateful
-``dropDuplicatesWithinWatermark`` on (file_name, line_no): copies of a line are
-identical, arrival time included, so the state for a line can be dropped once
-the watermark on ``arrived_at`` passes it.  Each micro-batch then writes below
-``batch_id=<id>`` with overwrite, so when a restart replays the last batch from
-the checkpoint the rewrite replaces its own earlier output: every line counts
-exactly once.
-
-Aggregates and current labels are tables with one version per batch: version
-N is version N-1 merged with the batch.
+Landing and the tables of totals skip the lines that they already hold, so
+each line counts exactly once: copies, lines that arrive days out of order and
+micro-batches replayed after a restart change nothing else.  Label runs are
+upserted by review.  Only the event-time windows drop late reviews, once the
+watermark has closed their day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revlens.functions.columns import epoch_date, review_year, round2_of_scaled, scaled_decimal
-from revlens.functions.strategies import resolve_code, strategy_column
-from revlens.operators import evaluation, labels
-from revlens.plans.jobs import land_delivery
+from revlens.functions.columns import epoch_date, round2_of_scaled
+from revlens.plans.jobs import land_delivery, replace_older_runs
+from revlens.plans.upkeep import ReviewTotals
 from revlens.sources import lines as line_ops
+from revlens.sources.keyed import KeyedTable
 
 LINE_KEYS = ["file_name", "line_no"]
-DEFAULT_DELAY = "1 hour"
-
-
-def distinct_line_stream(lines: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Each delivered line once, with bounded deduplication state."""
-    return lines.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(LINE_KEYS)
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -47,10 +34,6 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
-
-
 def start_landing(lines: DataFrame, checkpoint: str, landed_dir: str, quarantine_dir: str,
                   available_now: bool = False) -> StreamingQuery:
     """Land valid lines as review rows and quarantine the rest, each exactly once.
@@ -69,131 +52,36 @@ def read_landed(spark: SparkSession, landed_dir: str) -> DataFrame:
     return spark.read.parquet(landed_dir).drop("arrival_day")
 
 
-# ----------------------------------------------------------------------------- versioned snapshots
-
-def _latest_snapshot(spark: SparkSession, root: str, before: int, schema: str) -> DataFrame:
-    """The snapshot written by the newest batch older than ``before`` (empty when none)."""
-    try:
-        snaps = spark.read.schema(f"{schema}, batch_id long").parquet(root)
-        last = snaps.filter(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        last = None
-    if last is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(_batch_path(root, last))
-
-
-def _snapshot_handler(root: str, schema: str, keys: list[str], value_cols: list[str],
-                      delta_of: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """Batch handler that folds each batch's additive delta into the previous snapshot."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = _latest_snapshot(spark, root, batch_id, schema)
-        delta = delta_of(batch)
-        merged = (previous.unionByName(delta).groupBy(*keys)
-                  .agg(*[F.sum(c).alias(c) for c in value_cols]))
-        merged.write.mode("overwrite").parquet(_batch_path(root, batch_id))
-    return handle
-
-
-def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest snapshot below ``root``."""
-    snaps = spark.read.parquet(root)
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    return spark.read.parquet(_batch_path(root, last))
-
-
-YEAR_SCHEMA = "year int, n_reviews long"
-
-
-def start_year_counts(lines: DataFrame, checkpoint: str, snapshot_dir: str, available_now: bool = False,
-                      delay: str = DEFAULT_DELAY) -> StreamingQuery:
-    """Keep reviews per text-date year of the valid lines current, one snapshot per batch."""
-    def delta(batch: DataFrame) -> DataFrame:
-        valid = line_ops.landed_rows(line_ops.parse_review_lines(batch))
-        return valid.groupBy(review_year("reviewTime").alias("year")).agg(F.count(F.lit(1)).alias("n_reviews"))
-    handle = _snapshot_handler(snapshot_dir, YEAR_SCHEMA, ["year"], ["n_reviews"], delta)
-    return _start(distinct_line_stream(lines, delay), handle, checkpoint, available_now, None)
+# ----------------------------------------------------------------------------- totals kept current
 
+def start_totals(lines: DataFrame, checkpoint: str, totals: ReviewTotals, available_now: bool = False) -> StreamingQuery:
+    """Keep a table of totals current: each micro-batch adds the lines that no earlier one held.
 
-PRODUCT_SCHEMA = ("asin string, n_reviews long, sum_overall decimal(38,0), n_rated long, "
-                  "sum_predicted decimal(38,0)")
-PRODUCT_VALUES = ["n_reviews", "sum_overall", "n_rated", "sum_predicted"]
-
-
-def _product_delta(lexicon: DataFrame, code: str) -> Callable[[DataFrame], DataFrame]:
-    from revlens.operators.text import score_reviews
-    run = resolve_code(code)
-
-    def delta(batch: DataFrame) -> DataFrame:
-        valid = line_ops.landed_rows(line_ops.parse_review_lines(batch))
-        scored = score_reviews(valid, lexicon, keep=("asin", "overall"))
-        rated = scored.select("asin", "overall", strategy_column(run, "scores").alias("predicted"))
-        return rated.groupBy("asin").agg(
-            F.count(F.lit(1)).alias("n_reviews"), F.sum(scaled_decimal("overall")).alias("sum_overall"),
-            F.count("predicted").alias("n_rated"),
-            F.coalesce(F.sum(scaled_decimal("predicted")), F.lit(0).cast("decimal(38,0)")).alias("sum_predicted"))
-    return delta
-
-
-def start_product_averages(lines: DataFrame, lexicon: DataFrame, checkpoint: str, snapshot_dir: str,
-                           code: str = "np", available_now: bool = False,
-                           delay: str = DEFAULT_DELAY) -> StreamingQuery:
-    """Keep per-product star and text-rating sums current; late reviews update their product too."""
-    handle = _snapshot_handler(snapshot_dir, PRODUCT_SCHEMA, ["asin"], PRODUCT_VALUES,
-                               _product_delta(lexicon, code))
-    return _start(distinct_line_stream(lines, delay), handle, checkpoint, available_now, None)
-
-
-def product_averages(snapshot: DataFrame) -> DataFrame:
-    """asin, n_reviews, avg_overall and avg_predicted (exact half-up rounding) from a product snapshot."""
-    return snapshot.select("asin", "n_reviews", round2_of_scaled("sum_overall", "n_reviews").alias("avg_overall"),
-                           round2_of_scaled("sum_predicted", "n_rated").alias("avg_predicted"))
-
-
-def start_strategy_metrics(lines: DataFrame, lexicon: DataFrame, checkpoint: str, snapshot_dir: str,
-                           metrics_dir: str, code: str = "np", available_now: bool = False,
-                           delay: str = DEFAULT_DELAY) -> StreamingQuery:
-    """Keep RMSE and MAE of one strategy current: product snapshot, then metrics, per batch."""
-    fold = _snapshot_handler(snapshot_dir, PRODUCT_SCHEMA, ["asin"], PRODUCT_VALUES,
-                               _product_delta(lexicon, code))
-
+    ``totals`` says what is counted, see ``revlens.plans.upkeep``.  Its table
+    can be read after every batch.  A line updates its group however late it is.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fold(batch, batch_id)
-        spark = batch.sparkSession
-        comparison = product_averages(spark.read.parquet(_batch_path(snapshot_dir, batch_id))) \
-            .filter(F.col("avg_predicted").isNotNull())
-        evaluation.metrics(comparison, code).write.mode("overwrite").parquet(_batch_path(metrics_dir, batch_id))
-    return _start(distinct_line_stream(lines, delay), handle, checkpoint, available_now, None)
+        totals.merge(batch, batch_id)
+    return _start(lines, handle, checkpoint, available_now, None)
 
 
-# ----------------------------------------------------------------------------- model label runs
+def product_averages(totals: DataFrame, code: str = "np") -> DataFrame:
+    """asin, n_reviews, avg_overall and avg_predicted (exact half-up rounding) from totals of one or more strategies."""
+    return totals.select("asin", F.col("n_overall").alias("n_reviews"), round2_of_scaled("sum_overall", "n_overall").alias("avg_overall"),
+                         round2_of_scaled(f"sum_{code}", f"n_{code}").alias("avg_predicted"))
 
-LABEL_SCHEMA = "review_id long, pos int, label string, scored_at timestamp"
 
-
-def start_label_upsert(label_rows: DataFrame, checkpoint: str, table_dir: str,
-                       available_now: bool = False) -> StreamingQuery:
-    """Keep a table of current labels: a review's newest run replaces its older labels whole.
+def start_label_upsert(label_rows: DataFrame, checkpoint: str, table: KeyedTable, available_now: bool = False) -> StreamingQuery:
+    """Keep a table of current labels (``jobs.label_table``): a review's newest run replaces its older labels whole.
 
     The rows of one run may be split across micro-batches; those of the run
     that the table holds are added to it.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = _latest_snapshot(batch.sparkSession, table_dir, batch_id, LABEL_SCHEMA).select("review_id", "pos", "label", "scored_at")
-        merged = labels.latest_sentence_labels(previous.unionByName(batch.select(*previous.columns)))
-        merged.write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
+        table.update(batch_id, batch, replace_older_runs)
     return _start(label_rows, handle, checkpoint, available_now, None)
 
 
-def current_labels(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current labels of each review."""
-    return read_snapshot(spark, table_dir)
-
-
 # ----------------------------------------------------------------------------- event-time windows
 
 def daily_volume_stream(lines: DataFrame, delay: str = "7 days") -> DataFrame:
@@ -202,11 +90,13 @@ def daily_volume_stream(lines: DataFrame, delay: str = "7 days") -> DataFrame:
     A review counts towards the last second of its UTC day, so it is dropped
     only once the watermark has passed that whole day.  The watermark stays at
     least ``delay`` behind the newest review time seen; a day's row is emitted
-    when the watermark passes the day's end.
+    when the watermark passes the day's end.  Reviews dated after the day they
+    arrived, or before 1970, have no usable time (an epoch in microseconds,
+    say) and are left out, so that none of them closes days still to come.
     """
     parsed = line_ops.parse_review_lines(lines)
     last_second = F.floor(F.col("unixReviewTime") / 86400) * 86400 + 86399
-    valid = (parsed.filter(F.col("reason").isNull() & F.col("unixReviewTime").isNotNull())
+    valid = (parsed.filter(F.col("reason").isNull() & F.col("unixReviewTime").between(0, F.unix_seconds("arrived_at") + 86400))
              .select("file_name", "line_no", F.timestamp_seconds(last_second).alias("day_end")))
     deduped = valid.withWatermark("day_end", f"{delay} 1 day").dropDuplicatesWithinWatermark(LINE_KEYS)
     return (deduped.groupBy(F.window("day_end", "1 day").alias("w"))

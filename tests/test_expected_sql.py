@@ -15,13 +15,16 @@ JOBS.update({
     "review_line_rejects": jobs.review_line_rejects,
     "rate_and_evaluate": jobs.rate_and_evaluate,
     "rate_and_evaluate_labelled": jobs.rate_and_evaluate_labelled,
+    "latest_sentence_labels": jobs.latest_sentence_labels,
+    "refresh_strategy_metrics": jobs.refresh_strategy_metrics,
     "yearly_review_volume": jobs.yearly_review_volume,
     "incremental_product_stats_merge": jobs.incremental_product_stats_merge,
 })
 ORDERED = {"yearly_review_volume"}
 CORE = ["clean_reviews", "review_sentences", "sentence_tokens", "sentence_sentiment", "review_ratings_all",
         "compare_all_strategies", "rate_and_evaluate", "compare_all_strategies_compat", "land_review_files",
-        "review_line_rejects", "reviews_per_year", "latest_sentence_labels"]
+        "review_line_rejects", "reviews_per_year", "latest_sentence_labels", "refresh_strategy_metrics",
+        "strategy_significance", "scoring_backlog", "copied_text_rings", "product_aspect_sentiment"]
 
 
 def _check(spark, base, name):

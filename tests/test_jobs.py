@@ -5,10 +5,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from revlens.operators import cleaning, products
-from revlens.plans import jobs
+from revlens.operators import cleaning
+from revlens.plans import jobs, upkeep
 from revlens.sources import lines as line_ops
 from revlens.sources import tables
+from revlens.sources.keyed import KeyedTable, add_totals
 
 
 def test_json_scan_uses_explicit_schema(spark, tmp_path):
@@ -37,14 +38,45 @@ def test_yearly_volume_lines(spark, data_root, scratch):
     assert null_count + sum(r.n_reviews for r in rows) == total
 
 
-def test_incremental_merge_laws(spark, data_root, scratch):
+def test_merging_deliveries_gives_the_same_totals_in_any_split(spark, data_root, scratch):
     base = f"{data_root}/sf0.01"
-    merged = jobs.incremental_product_stats_merge(spark, base, scratch)
-    first = sorted(merged.collect())
-    again = sorted(jobs.merge_delivery_into_stats(spark, scratch, tables.read_review_lines(spark, base)).collect())
+    delivered = tables.read_review_lines(spark, base)
+    corpus = cleaning.clean_reviews(tables.read_reviews(spark, base))
+
+    def totals(name, *parts):
+        kept = upkeep.star_totals(spark, f"{scratch}/{name}")
+        kept.start(corpus)
+        for part in parts:
+            kept.merge(part)
+        return kept
+    at_once = totals("whole", delivered)
+    first = sorted(at_once.read().collect())
+    at_once.merge(delivered)
+    assert sorted(at_once.read().collect()) == first
+    odd = F.pmod(F.hash("line_no"), F.lit(2)) == 1
+    assert sorted(totals("parts", delivered.filter(odd), delivered.filter(~odd)).read().collect()) == first
+    both = corpus.select("asin", "overall").unionByName(line_ops.land_review_files(delivered).select("asin", "overall"))
+    assert {r.asin: (r.n_overall, r.sum_overall / 10 ** 18) for r in first} == {
+        r.asin: (r.n, r.s) for r in both.groupBy("asin").agg(F.count("*").alias("n"), F.sum("overall").alias("s")).collect()}
+
+
+def test_a_second_refresh_rates_nothing_anew(spark, data_root, scratch):
+    base = f"{data_root}/odd"
+    first = jobs.refresh_strategy_metrics(spark, base, scratch).collect()
+    again = jobs.refresh_strategy_metrics(spark, base, scratch).collect()
     assert again == first
-    landed = line_ops.land_review_files(tables.read_review_lines(spark, base)).select("asin", "overall")
-    both = cleaning.clean_reviews(tables.read_reviews(spark, base)).select("asin", "overall").unionByName(landed)
-    at_once = {r.asin: (r.n_reviews, r.sum_overall) for r in products.product_counts(both).join(
-        both.groupBy("asin").agg(F.sum("overall").alias("sum_overall")), "asin").collect()}
-    assert {r.asin: (r.n_reviews, r.sum_overall) for r in first} == at_once
+    recorded = spark.read.parquet(f"{scratch}/lines")
+    assert recorded.count() == recorded.select("file_name", "line_no").distinct().count()
+
+
+def test_an_update_stopped_before_its_commit_changes_nothing(spark, scratch):
+    table = KeyedTable(spark, scratch, "k string, n long", "k", buckets=4)
+    rows = spark.createDataFrame([(None, 1), ("a", 2), ("b", 3)], "k string, n long")
+    table.update(0, rows, add_totals("k"))
+    assert sorted(table.read().collect(), key=str) == sorted(rows.collect(), key=str)
+    rows.write.parquet(f"{scratch}/version=1/bucket=0")  # made up: files of an update that never committed
+    table.update(1, rows.filter("k = 'a'"), add_totals("k"))
+    table.update(1, rows, add_totals("k"))
+    assert {r.k: r.n for r in table.read().collect()} == {None: 1, "a": 4, "b": 3}
+    table.update(2, rows, lambda current, _: current.filter("k = 'b'"))
+    assert [tuple(r) for r in table.read().collect()] == [("b", 3)]

@@ -24,10 +24,25 @@ def test_outputs(spark, tmp_path, scratch, code):
         {"reviewerID": f"A{i}", "asin": asin, "reviewText": text, "overall": stars, "reviewTime": "03 5, 2011"})
         for i, (asin, stars, text) in enumerate(REVIEWS)))
     lexicon = spark.createDataFrame(WEIGHTS, "token string, weight int")
-    result = jobs.rate_and_evaluate_json_files(spark, str(tmp_path), lexicon, code, scratch).first()
+    result = jobs.evaluate_review_folder(spark, str(tmp_path), lexicon, code, scratch).first()
     ratings, squared, absolute = EXPECTED[code]
     assert result.rmse == pytest.approx(squared ** 0.5, abs=1e-9)
     assert result.mae == pytest.approx(absolute, abs=1e-9)
     lines = [x for path in glob.glob(f"{scratch}/{code}_average_output/part-*") for x in open(path).read().splitlines()]
     assert sorted(lines) == [f"({asin},({stars},{rating}))" for asin, stars, rating in
                              zip(("KETTLE0001", "LAMP000002", "ROPE000003"), (3.5, 3.0, 1.0), ratings)]
+
+
+def test_broken_lines_harm_no_others(spark, tmp_path, scratch):
+    good = [json.dumps({"asin": asin, "reviewText": text, "overall": stars, "reviewTime": f"03 5, {2009 + i}"})
+            for i, (asin, stars, text) in enumerate(REVIEWS)]
+    # Made-up damage: a line cut off, an error page, text instead of stars; a repeated line is a review of its own.
+    broken = [good[0][:40], "<html>", '{"asin": "LAMP000002", "overall": "many", "reviewText": "Bad", "reviewTime": "1 1, 2009"}']
+    (tmp_path / "a.json").write_text("\ufeff" + "\n".join([good[0], broken[0], good[1], broken[1]]), encoding="utf-8")
+    (tmp_path / "b.json").write_text("\r\n".join([good[2], broken[2], good[3], good[3]]))
+    lexicon = spark.createDataFrame(WEIGHTS, "token string, weight int")
+    row = jobs.evaluate_review_folder(spark, str(tmp_path), lexicon, "np", scratch).first()
+    assert (row.n_lines, row.n_kept, row.n_products) == (8, 5, 3)
+    assert row.mae == pytest.approx(EXPECTED["np"][2], abs=1e-9)
+    years = [x for path in glob.glob(f"{scratch}/year_counts/part-*") for x in open(path).read().splitlines()]
+    assert sorted(years) == ["year=2009 count=2", "year=2010 count=1", "year=2011 count=1", "year=2012 count=2"]

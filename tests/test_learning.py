@@ -69,3 +69,32 @@ def test_learned_lexicon_is_no_worse_on_held_out_rows(spark, data_root):
     learned = batch.lexicon_weight_learning(spark, base)
     given = clean_lexicon(tables.read_lexicon(spark, base))
     assert learning._np_mae(test, learned) <= learning._np_mae(test, given)
+
+
+def test_position_weights_equal_a_direct_solution(spark):
+    rng = np.random.default_rng(2)
+    # Made-up score vectors, some too short to have a middle.
+    rows = [(float(rng.integers(1, 6)), [int(x) for x in rng.integers(1, 6, rng.integers(0, 9))]) for _ in range(400)]
+    got = {r.term: r for r in learning.learned_position_weights(spark.createDataFrame(rows, "overall double, scores array<int>")).collect()}
+    used = [(y, s) for y, s in rows if len(s) >= 3]
+    x = np.array([[1.0, s[0], np.mean(s[1:-1]), s[-1]] for _, s in used] + [[0, 1, 0, 0], [0, 0, 1, 0], [0, 0, 0, 1]])
+    want = np.linalg.lstsq(x, np.array([y for y, _ in used] + [0, 0, 0]), rcond=None)[0]
+    for term, weight in zip(["intercept", "first", "middle", "last"], want):
+        assert abs(got[term].weight - weight) < 1e-9 and got[term].n_reviews == len(used)
+    assert learning.learned_position_weights(spark.createDataFrame(rows[:0], "overall double, scores array<int>")).collect() == []
+
+
+def test_model_ratings_are_predicted_from_text(spark, data_root):
+    from revlens.plans import batch
+    base = f"{data_root}/sf0.1"
+    rated = batch.rating_np(spark, base).filter("rating is not null").select("review_id", "rating")
+    cleaned = batch.clean_reviews(spark, base).select("review_id", "reviewText")
+    found = batch.extend_model_ratings(spark, base).join(cleaned, "review_id").persist()
+    train, _ = learning.holdout_split(cleaned.join(rated, "review_id"))
+    assert found.count() == cleaned.count() - train.count()
+    assert found.filter("predicted is null or predicted < 1 or predicted > 5").isEmpty()
+    assert found.groupBy("reviewText").agg((F.max("predicted") - F.min("predicted")).alias("gap")).filter("gap > 0").isEmpty()
+    median = train.agg(F.median("rating")).first()[0]
+    row = found.filter("is_test").join(rated, "review_id").agg(
+        F.avg(F.abs(F.col("predicted") - F.col("rating"))).alias("error"), F.avg(F.abs(F.lit(median) - F.col("rating"))).alias("baseline")).first()
+    assert row.error <= 0.7 * row.baseline

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from revlens.schema import REVIEW_LINE_SCHEMA, SENTENCE_LABEL_SCHEMA
 from revlens.sources import lines as line_ops
-from revlens.operators import labels
+from revlens.operators import evaluation, labels, ratings
+from revlens.plans import jobs, upkeep
 from revlens.streaming import landing
 
 GOOD = '{{"reviewerID": "A{i}", "asin": "B{p}", "overall": {s}, "reviewText": "best. ok{i}", "unixReviewTime": {u}, "reviewTime": "05 13, {y}"}}'
@@ -62,25 +63,23 @@ def test_landing_equals_batch_and_survives_restart(spark, scratch):
     assert rejects == line_ops.review_line_rejects(batch).count()
 
 
-def test_year_counts_and_metrics_stream(spark, scratch):
+def test_totals_hold_every_line_once_however_late(spark, scratch):
     frames = _lines()
+    late = frames[0].assign(arrived_at=frames[0].arrived_at - pd.Timedelta(days=9), file_name="late.json")
+    frames = [*frames, late, frames[1]]
     lexicon = spark.createDataFrame([("best", 2)], "token string, weight int")
-    years, prods, metrics = (os.path.join(scratch, n) for n in ("years", "products", "metrics"))
-    _run_in_two_parts(spark, os.path.join(scratch, "a"), frames, REVIEW_LINE_SCHEMA,
-                      lambda s, c: landing.start_year_counts(s, c, years, available_now=True))
-    _run_in_two_parts(spark, os.path.join(scratch, "b"), frames, REVIEW_LINE_SCHEMA,
-                      lambda s, c: landing.start_strategy_metrics(s, lexicon, c, prods, metrics, available_now=True))
-    batch = spark.createDataFrame(pd.concat(frames), schema=REVIEW_LINE_SCHEMA)
-    landed = line_ops.land_review_files(batch)
+    years = upkeep.year_totals(spark, os.path.join(scratch, "years"))
+    products_ = upkeep.strategy_totals(spark, os.path.join(scratch, "products"), lexicon)
+    for name, totals in (("a", years), ("b", products_)):
+        _run_in_two_parts(spark, os.path.join(scratch, name), frames, REVIEW_LINE_SCHEMA,
+                          lambda s, c: landing.start_totals(s, c, totals, available_now=True))
+    landed = line_ops.land_review_files(spark.createDataFrame(pd.concat(frames), schema=REVIEW_LINE_SCHEMA))
     want_years = sorted((r.year, r.n) for r in landed.groupBy(F.substring("reviewTime", -4, 4).cast("int").alias("year"))
                         .agg(F.count(F.lit(1)).alias("n")).collect())
-    assert sorted((r.year, r.n_reviews) for r in landing.read_snapshot(spark, years).collect()) == want_years
-    from revlens.plans.jobs import rate_with_lexicon
-    from revlens.operators import evaluation, products
-    comparison = products.product_comparison(products.product_stats(rate_with_lexicon(landed, lexicon, "np")))
-    want = evaluation.metrics(comparison, "np").first()
-    got = landing.read_snapshot(spark, metrics).first()
-    assert got.n_products == want.n_products and abs(got.rmse - want.rmse) < 1e-12
+    assert sorted((r.year, r.n_reviews) for r in years.read().collect()) == want_years
+    want = {r.strategy: r for r in evaluation.compare_strategies(ratings.rate_cleaned_reviews(landed, lexicon)).collect()}
+    for got in evaluation.metrics_of_totals(products_.read()).collect():
+        assert (got.n_products, got.rmse, got.mae) == (want[got.strategy].n_products, want[got.strategy].rmse, want[got.strategy].mae)
 
 
 def test_label_upsert_stream(spark, scratch):
@@ -93,10 +92,10 @@ def test_label_upsert_stream(spark, scratch):
     for f in frames:
         f["pos"] = f["pos"].astype("int32")
         f["scored_at"] = pd.to_datetime(f["scored_at"]).dt.tz_localize("UTC")
-    runs = os.path.join(scratch, "runs")
+    table = jobs.label_table(spark, os.path.join(scratch, "labels"))
     _run_in_two_parts(spark, scratch, frames, SENTENCE_LABEL_SCHEMA,
-                      lambda s, c: landing.start_label_upsert(s, c, runs, available_now=True))
-    got = sorted((r.review_id, r.pos, r.n, r.label) for r in landing.current_labels(spark, runs).collect())
+                      lambda s, c: landing.start_label_upsert(s, c, table, available_now=True))
+    got = sorted((r.review_id, r.pos, r.n, r.label) for r in table.read().collect())
     batch = spark.createDataFrame(pd.concat(frames), schema=SENTENCE_LABEL_SCHEMA)
     want = sorted((r.review_id, r.pos, r.n, r.label) for r in labels.latest_sentence_labels(batch).collect())
     assert got == want == [(1, 0, 1, "Very positive"), (2, 0, 1, "Neutral"), (3, 0, 1, None)]
@@ -112,6 +111,7 @@ def test_daily_volume_drops_reviews_behind_the_watermark(spark, scratch):
     batches = [[review.format(u=t0 + 3600), review.format(u=t0 + 7200)],
                [review.format(u=t0 + 10 * day + day // 2)],
                [review.format(u=t0 + 60), review.format(u=t0 + 3 * day + 60)],
+               [review.format(u=1_400_000_000_000_000), review.format(u=t0 + 9000 * day)],  # microseconds, and the far future
                [review.format(u=t0 + 20 * day)]]
     frames = []
     for b, lines in enumerate(batches):
