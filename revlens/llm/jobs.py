@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import (jaccard_join, licences, lm_scoring, mixing, neighbours, packing, sharding, token_blocks,
+from revlens.llm import (jaccard_join, licences, lm_scoring, mixing, neighbours, packing, phrases, sharding, token_blocks,
                          toxicity)
 
 SHARDS = 40
@@ -93,3 +93,8 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
                .select("vec_id", F.col("embedding").alias("vector")))
     queries = vectors.where("vec_id % 20 = 0").select(F.col("vec_id").alias("query_id"), "vector")
     return neighbours.nearest(neighbours.build_index(vectors, top=20), queries, top=20)
+
+
+def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language, among phrases of two to five words that stand 100 times."""
+    return phrases.collocations(documents(spark, sf_dir), support=100, top=2000)
