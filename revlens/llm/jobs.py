@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import (jaccard_join, licences, lm_scoring, mixing, neighbours, packing, phrases, sharding, token_blocks,
+from revlens.llm import (jaccard_join, languages, licences, lm_scoring, mixing, neighbours, packing, phrases, sharding, token_blocks,
                          toxicity)
 
 SHARDS = 40
@@ -98,3 +98,11 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 2000 strongest collocations of each language, among phrases of two to five words that stand 100 times."""
     return phrases.collocations(documents(spark, sf_dir), support=100, top=2000)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from the stated languages of all but a held-out quarter."""
+    docs = documents(spark, sf_dir)
+    apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    found = languages.identify(docs.select("doc_id", "text", apart.alias("held_out")), languages.train(docs.where(~apart)))
+    return found.select("doc_id", "held_out", "lang_pred", "score", "accepted")
