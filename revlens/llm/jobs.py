@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import (jaccard_join, languages, licences, lm_scoring, mixing, neighbours, packing, phrases, sharding, token_blocks,
+from revlens.llm import (alignment, jaccard_join, languages, licences, lm_scoring, mixing, neighbours, packing, phrases, sharding, token_blocks,
                          toxicity)
 
 SHARDS = 40
@@ -106,3 +106,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     apart = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     found = languages.identify(docs.select("doc_id", "text", apart.alias("held_out")), languages.train(docs.where(~apart)))
     return found.select("doc_id", "held_out", "lang_pred", "score", "accepted")
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary overlap in every document."""
+    return alignment.align_corpus(documents(spark, sf_dir), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))

@@ -111,9 +111,8 @@ def word_losses(words: list[str], model: Model) -> np.ndarray:
     p = np.full((len(ends), len(model.languages)), 1.0 / model.letters)
     for n in range(1, ORDER + 1):
         p = look_up(model.grams[n - 1], gram_hashes(codes, ends, n), 0.0) + p * look_up(model.backoff[n - 1], gram_hashes(codes, ends - 1, n - 1), 1.0)
-    out = np.zeros((len(words), len(model.languages)))
-    np.add.at(out, owner, -np.log(p))
-    return out
+    first = np.flatnonzero(np.diff(owner, prepend=-1))  # every word has an end to predict, so none is without a place
+    return -np.add.reduceat(np.log(p), first)
 
 
 class Reader:
