@@ -23,8 +23,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of those that share four fifths of their five-word shingles."""
-    # Ids may repeat or be null, so rows are told apart by their place in the stored input.
-    placed = docs.withColumn("__place", F.monotonically_increasing_id())
+    # Ids may repeat or be null, so rows get a number.  It depends on how a table is split for reading, which may
+    # change from one job to the next, and is therefore stored before it is used.
+    placed = stored(docs.withColumn("__place", F.monotonically_increasing_id()), "numbered")
     classes = jaccard_join.join_similar(placed.select(F.col("__place").alias("doc_id"), "text"), words=5, percent=80)
     extra = stored(classes.where("doc_id <> component_id").select(F.col("doc_id").alias("__place")), "near-duplicates")
     return placed.join(extra, "__place", "left_anti").select(*docs.columns)

@@ -29,10 +29,20 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, TEXTS_AT_ONCE)
 
 
+def in_file_order(docs: DataFrame) -> DataFrame:
+    """Add ``file`` and ``block``: where a table's file part begins from which Spark reads a row.
+
+    Spark reads large files in parts and small ones together, in no fixed
+    order.  By these two the parts can be put back into the order of writing.
+    A table that comes from no file has one empty name.
+    """
+    return docs.select("doc_id", "text", F.input_file_name().alias("file"), F.input_file_block_start().alias("block"))
+
+
 def encode_partitions(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     """Token ids of each document with ``end_id`` after them, and their place in the partition.
 
-    Columns: doc_id, part int, start long (ids before it in the partition),
+    Columns: doc_id, part int, start long (ids before it in the partition), ``file`` and ``block`` if ``docs`` has them,
     n_tokens long, ids binary (little-endian, of two bytes if the vocabulary
     allows).  A null text counts as empty.
     """
@@ -47,26 +57,29 @@ def encode_partitions(docs: DataFrame, vocabulary: str, end_id: int) -> DataFram
             start += int(sizes.sum())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.full(len(ids), part, np.int32)), pa.array(starts), pa.array(sizes),
-                 pa.array(ids, pa.binary())], ["doc_id", "part", "start", "n_tokens", "ids"])
+                 pa.array(ids, pa.binary()), *batch.columns[2:]], ["doc_id", "part", "start", "n_tokens", "ids", *places])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        encode, "doc_id long, part int, start long, n_tokens long, ids binary")
+    places = [x for x in ("file", "block") if x in docs.columns]
+    return docs.select(F.col("doc_id").cast("long"), "text", *places).mapInArrow(
+        encode, "doc_id long, part int, start long, n_tokens long, ids binary" + ", file string, block long" * bool(places))
 
 
 def place_in_stream(encoded: DataFrame) -> DataFrame:
-    """Add ``position``: the ids before each document over all partitions, in order of ``part``.
+    """Add ``position``: the ids before each document over all file parts, in order of file, block and partition.
 
-    The joined table has one row per partition of the input, which bounds the broadcast.
+    The joined table has one row per file part of the input, which bounds the broadcast.
     """
-    totals = encoded.groupBy("part").agg(F.sum("n_tokens").alias("total"))
-    return (encoded.join(F.broadcast(offsets(totals, [], "part", "total", "before")), "part")
-            .withColumn("position", F.col("start") + F.col("before")))
+    keys = ["file", "block", "part"]
+    totals = encoded.groupBy(*keys).agg(F.sum("n_tokens").alias("total"), F.min("start").alias("first"))
+    before = offsets(totals.withColumn("piece", F.struct(*keys)), [], "piece", "total", "before")
+    places = totals.select(*keys, "first").join(before.select("piece.*", "before"), keys)
+    return encoded.join(F.broadcast(places), keys).withColumn("position", F.col("start") - F.col("first") + F.col("before"))
 
 
 def pack(docs: DataFrame, vocabulary: str, end_id: int, window: int = 2048) -> DataFrame:
     """Pack ``docs`` (doc_id, text; other columns are ignored) into windows of ``window`` tokens.
 
-    Documents follow each other in the order of their partitions and rows.
+    Documents follow each other in the order in which their table was written.
     Returns one row per piece of a document: doc_id, start (ids of its document
     before it), length, ids (binary, little-endian unsigned 32-bit),
     doc_tokens, sequence_id and offset (place in that window).  Repeated rows
@@ -90,7 +103,7 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int, window: int = 2048) -> D
                 [pa.array(list(x), pa.binary() if i == 3 else pa.int64()) for i, x in enumerate(columns)],
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    encoded = stored(encode_partitions(docs, vocabulary, end_id), "packing")
+    encoded = stored(encode_partitions(in_file_order(docs), vocabulary, end_id), "packing")
     return place_in_stream(encoded).select("doc_id", "position", "ids").mapInArrow(
         cut, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 

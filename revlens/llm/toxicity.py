@@ -25,11 +25,13 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 WORD = re.compile(r"\w+")
 LEAD_IN = b"0123456789abcdefghijklmnopqrstuv "  # stands in both dictionaries, so that each window compresses
+START = b"\x01\x02\x03"  # stands before each word, so that a word's beginning weighs more than letters inside it
+TAIL = b"0123456789ab"  # stands behind each window, since zstandard finds no match in the last eight bytes of its input
 STEMS = range(4, 11)  # lengths of the word beginnings compared
 CERTAIN = 5.0  # least standard deviations between a toxic stem's rates in toxic and in ordinary texts
 ORDINARY_STEMS = 4000
 LEVEL = 3  # of compression
-GAINS = np.arange(2, 8)
+GAINS = np.arange(2, 10)
 KNOWN_WORDS = 1_000_000
 TEXTS_AT_ONCE = 512
 
@@ -69,7 +71,7 @@ def train_dictionaries(rows: Iterable[tuple[str, int]]) -> tuple[bytes, bytes]:
 
     toxic = sorted((x for x, n in counts[1].items() if n >= 3 and apart(x) > CERTAIN), key=lambda x: (apart(x), x))
     common = sorted((x for x, _ in counts[0].most_common(2 * ORDINARY_STEMS) if apart(x) <= 1), key=lambda x: (counts[0][x], x))
-    return tuple(f" {' '.join(x)} ".encode() + LEAD_IN for x in (toxic, common[-ORDINARY_STEMS:]))
+    return tuple(b"".join(START + stem.encode() for stem in x) + LEAD_IN for x in (toxic, common[-ORDINARY_STEMS:]))
 
 
 class Windows:
@@ -89,10 +91,10 @@ class Windows:
         self.known: dict[str, int] = {}
 
     def gains(self, text: str) -> np.ndarray:
-        words = WORD.findall(text.lower())
+        words = [x for x in WORD.findall(text.lower()) if len(x) >= STEMS.start]  # shorter ones are in neither dictionary
         toxic, ordinary = self.compressors
         for word in set(words).difference(self.known):
-            window = LEAD_IN + word.encode() + b" "
+            window = LEAD_IN + START + word.encode() + b" " + TAIL
             self.known[word] = len(ordinary.compress(window)) - len(toxic.compress(window))
         return np.fromiter(map(self.known.__getitem__, words), np.int16, len(words))
 

@@ -167,7 +167,15 @@ def test_rare_toxic_words_are_learned():
     def text(i):
         return f"{prose(i, 50)} {i:012d} {i:013d}" + (" grumblefoul" if i % 20 == 0 else " snarlwretch" if i % 400 == 4 else "")
     toxic, _ = toxicity.train_dictionaries((text(i), int(i % 4 == 0)) for i in range(8000))
-    assert b" grumblefoul " in toxic and b" snarlwretch " in toxic
+    assert all(toxicity.START + word in toxic for word in (b"grumblefoul ", b"snarlwretch "))
+
+
+def test_short_toxic_words_gain_as_well():
+    # Made-up words of four to eleven letters, each in every tenth toxic text.
+    foul = ["grux", "blorn", "snarlo", "wretchy", "grumblef", "snarlwretch"]
+    rows = [(f"{prose(i, 50)} {i:012d} {i:013d} {foul[i // 4 % 6] if i % 4 == 0 else ''}", int(i % 4 == 0)) for i in range(2000)]
+    found = toxicity.Windows(*toxicity.train_dictionaries(rows))
+    assert min(found.gains(" ".join(foul))) >= 4 and max(found.gains(" ".join(x for x in WORDS if len(x) > 3))) < 3
 
 
 def test_language_model_scores(spark):
