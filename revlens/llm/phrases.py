@@ -57,7 +57,7 @@ def cut(texts: pa.Array, langs: np.ndarray, seeds: np.ndarray, with_text: bool)
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
     ends = ends - ends[0]
     if not len(data):
-        return Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), pa.array([], pa.string()))
+        return Words(np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32), pa.array([], pa.string()))
     letter = LETTER[data]
     border = np.zeros(len(data) + 1, bool)
     border[ends] = True
@@ -71,7 +71,7 @@ def cut(texts: pa.Array, langs: np.ndarray, seeds: np.ndarray, with_text: bool)
         sizes = np.concatenate([[0], np.cumsum(last + 1 - first)])
         places = np.arange(sizes[-1]) + np.repeat(first - sizes[:-1], last + 1 - first)
         found = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(sizes.astype(np.int64)), pa.py_buffer(LOWER[data[places]]))
-    return Words(mixed(hashes + seeds[lang]), np.cumsum(MARK[data] | border[:-1])[first], lang, found)
+    return Words(mixed(hashes + seeds[lang]), np.cumsum(MARK[data] | border[:-1], dtype=np.int32)[first], lang, found)
 
 
 def shards(batches: Iterator[pa.RecordBatch], size: int, with_text: bool = False) -> Iterator[tuple[Words, list[str]]]:
@@ -81,10 +81,11 @@ def shards(batches: Iterator[pa.RecordBatch], size: int, with_text: bool = False
     parts: list[Words] = []
 
     def joined() -> tuple[Words, list[str]]:
-        pieces = np.cumsum([0, *(x.piece[-1] for x in parts)])
-        return Words(np.concatenate([x.ids for x in parts]), np.concatenate([x.piece + p for x, p in zip(parts, pieces)]),
-                     np.concatenate([x.lang for x in parts]),
-                     pa.concat_arrays([x.texts for x in parts]) if with_text else None), list(names)
+        pieces = np.cumsum([0, *(x.piece[-1] for x in parts)]).astype(np.int32)
+        shard = Words(np.concatenate([x.ids for x in parts]), np.concatenate([x.piece + p for x, p in zip(parts, pieces)]),
+                      np.concatenate([x.lang for x in parts]), pa.concat_arrays([x.texts for x in parts]) if with_text else None)
+        parts.clear()  # before the shard is worked on, so that its words are held once
+        return shard, list(names)
 
     def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
@@ -101,12 +102,11 @@ def shards(batches: Iterator[pa.RecordBatch], size: int, with_text: bool = False
                 if name not in names:
                     names[name] = len(names)
                     seeds.append(int.from_bytes(blake2b(name.encode(), digest_size=8).digest(), "little"))
-            words = cut(part.column(1), np.array([names[x] for x in langs]), np.array(seeds, np.uint64), with_text)
+            words = cut(part.column(1), np.array([names[x] for x in langs], np.int32), np.array(seeds, np.uint64), with_text)
             if len(words.ids):
                 parts.append(words)
             if sum(len(x.ids) for x in parts) >= size:
                 yield joined()
-                parts = []
     if parts:
         yield joined()
 
