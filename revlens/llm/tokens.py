@@ -13,11 +13,13 @@ from functools import lru_cache
 
 import numpy as np
 
-# Texts that the library encodes whole: those with control characters or rare white space, which
-# regular-expression engines class differently, and those with a space between other white space.
-WHOLE = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\xa0 ᠎ -‏ -  -⁯　﻿]"
-                   "|[\t\n\r ] (?:[\t\n\r ]|$)")
-MARK = "\x01"  # stands between words encoded together; texts that hold it are encoded whole
+# Control characters and rare white space, which regular-expression engines class differently.
+RARE = "[\x00-\x08\x0b\x0c\x0e-\x1f\x7f-\xa0 ᠎ -‏ -  -⁯　﻿]"
+# Words that cannot be encoded apart from their text: those with such characters and those that begin with white space.
+BOUND = re.compile(rf"^(?:[\t\n\r]|$)|{RARE}")
+HEAD = re.compile(RARE)
+MARK = "\x01"  # stands between words encoded together where their ids alone do not show the borders
+ENDS = frozenset(".,;:!?")
 KEPT_WORDS = 1_000_000
 
 
@@ -28,33 +30,63 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        size = self.tokenizer.get_vocab_size()
+        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.mark = self._ids([f" {MARK}"])[0]
         self.known: dict[str, bytes] = {}
+        names = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
+        self.opens = np.array([x.startswith("\u0120") for x in names])  # begins with the space before a word
+        self.spaced = bool(self.opens[self.mark[0]])  # whether ids tell of spaces
+        self.closes = np.array([x.endswith("</w>") for x in names])  # ends a run of letters or of marks
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, self.dtype) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, each as it stands after a space, in one text."""
-        ids = self._ids(["".join(f" {word} {MARK}" for word in words)])[0]
-        ends = np.flatnonzero(ids == self.mark[-1]) + 1
+    def _keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray, gap: int = 0) -> None:
+        """Keep each word's ids, which end ``gap`` ids before its place in ``ends``."""
         packed, size, start = ids.tobytes(), self.dtype.itemsize, 0
         for word, end in zip(words, (ends * size).tolist()):
-            self.known[word] = packed[start:end - len(self.mark) * size]
+            self.known[word] = packed[start:end - gap * size]
             start = end
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, each as it stands after a space, in one text."""
+        if self.spaced:
+            ids = self._ids(["".join(f" {word}" for word in words)])[0]
+            opened = np.flatnonzero(self.opens[ids])
+            if len(opened) == len(words):
+                self._keep(words, ids, np.append(opened[1:], len(ids)))
+                return
+        else:
+            # A word of letters is one run, and an end mark behind it another.
+            runs = [1 if x.isalpha() else 2 if x[-1] in ENDS and x[:-1].isalpha() else 0 for x in words]
+            plain = [x for x, n in zip(words, runs) if n]
+            ids = self._ids([" ".join(plain)])[0]
+            closed, wanted = np.flatnonzero(self.closes[ids]) + 1, np.cumsum([n for n in runs if n], dtype=np.int64)
+            if plain and len(closed) == wanted[-1]:
+                self._keep(plain, ids, closed[wanted - 1])
+                words = [x for x, n in zip(words, runs) if not n]
+        ids = self._ids(["".join(f" {word} {MARK}" for word in words)])[0]
+        self._keep(words, ids, np.flatnonzero(ids == self.mark[-1]) + 1, len(self.mark))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes of ``self.dtype``; a null text has none."""
         if len(self.known) > KEPT_WORDS:
             self.known = {}
-        parts = [[text or ""] if not text or WHOLE.search(text) else text.split(" ") for text in texts]
-        new = set().union(*(found[1:] for found in parts)).difference(self.known)
+        parts = [(text or "").split(" ") for text in texts]
+        new = [x for x in set().union(*(found[1:] for found in parts)).difference(self.known) if not BOUND.search(x)]
         if new:
-            self._learn(list(new))
+            self._learn(new)
         heads = self._ids([found[0] for found in parts])
         known = self.known.__getitem__
-        return [head.tobytes() + b"".join(map(known, found[1:])) for head, found in zip(heads, parts)]
+        out = []
+        for text, found, head in zip(texts, parts, heads):
+            try:
+                ids = None if len(found) > 1 and HEAD.search(found[0]) else head.tobytes() + b"".join(map(known, found[1:]))
+            except KeyError:  # a word that cannot stand alone
+                ids = None
+            out.append(self._ids([text])[0].tobytes() if ids is None else ids)
+        return out
 
 
 @lru_cache(maxsize=4)
