@@ -122,3 +122,32 @@ def product_counts(cleaned: DataFrame) -> DataFrame:
     return cleaned.groupBy("asin").agg(F.count(F.lit(1)).alias("n_reviews"))
 
 
+def reception_shifts(rated: DataFrame, min_side: int = 10) -> DataFrame:
+    """The day on which each product's stars changed most, with the mean stars and text ratings on either side.
+
+    ``rated`` holds asin, overall, predicted and unixReviewTime per review.
+    Every reviewed day splits a product's reviews into earlier ones and the
+    rest; the split that explains most of the variance of the stars wins, the
+    earliest of equal ones.  Reviews are summed up per day first, so however
+    many a product has, its window holds one row per day.  Products whose stars
+    never change, or with fewer than ``min_side`` reviews on a side, are left out.
+    """
+    day = F.floor(F.col("unixReviewTime") / 86400)
+    first, last = (F.unix_date(F.lit(x).cast("date")) for x in ("0001-01-01", "9999-12-31"))
+    days = (rated.withColumn("day", day).filter(F.col("day").between(first, last)).groupBy("asin", "day")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("overall").alias("stars"),
+                 F.count("predicted").alias("n_text"), F.coalesce(F.sum("predicted"), F.lit(0.0)).alias("text")))
+    product = Window.partitionBy("asin")
+    earlier = product.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    rest = product.orderBy("day").rowsBetween(0, Window.unboundedFollowing)
+    sums = [F.sum(c).over(side).alias(f"{c}_{name}")
+            for name, side in (("before", earlier), ("after", rest)) for c in ("n", "stars", "n_text", "text")]
+    splits = days.select("asin", "day", *sums).filter((F.col("n_before") >= min_side) & (F.col("n_after") >= min_side))
+    means = {f"{c}_{side}": F.try_divide(f"{c}_{side}", f"{n}_{side}")
+             for side in ("before", "after") for c, n in (("stars", "n"), ("text", "n_text"))}
+    score = F.col("n_before") * F.col("n_after") * F.pow(F.col("stars_after") - F.col("stars_before"), F.lit(2))
+    best = (splits.withColumns(means).withColumn("_score", score).withColumn("_best", F.max("_score").over(product))
+            .filter((F.col("_best") > 1e-6) & (F.col("_score") >= F.col("_best") * (1 - 1e-9))))
+    out = ["n_before", "n_after", "stars_before", "stars_after", "text_before", "text_after"]
+    return (best.groupBy("asin").agg(F.min_by(F.struct("day", *out), "day").alias("_s"))
+            .select("asin", F.date_from_unix_date(F.col("_s.day").cast("int")).alias("shift_day"), *[f"_s.{c}" for c in out]))

@@ -167,3 +167,29 @@ def product_aspect_sentiment(cleaned: DataFrame, lexicon: DataFrame, min_sentenc
     products = counts.filter("token is null").select("asin", mean.alias("product_score"))
     return (counts.filter("token is not null").join(lex.select("token"), "token", "left_anti").join(products, "asin")
             .select("asin", "token", "n_sentences", mean.alias("mean_score"), "product_score"))
+
+
+def misjudged_phrases(cleaned: DataFrame, rated: DataFrame, min_reviews: int = 20) -> DataFrame:
+    """Mean stars and mean text rating of the reviews that hold a word or a pair of neighbouring words.
+
+    Where the two means lie far apart, the lexicon misreads the phrase, as it
+    does with "not good".  ``cleaned`` needs review_id (unique), overall and
+    reviewText; ``rated`` has each review's text rating as ``predicted``.  A
+    review counts once for each phrase.  Texts are shuffled once to meet their
+    ratings, and phrases are summed up before they are shuffled.
+    """
+    def with_pairs(words: Column) -> Column:
+        pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.concat(words, F.array_compact(pairs))  # the last word has no neighbour
+
+    words = F.transform(sentences(normalized_lower(F.col("reviewText"))),
+                        lambda x: F.regexp_extract_all(x, F.lit(TOKEN_PATTERN), F.lit(0)))
+    joined = cleaned.select("review_id", "overall", "reviewText").join(rated.select("review_id", "predicted"), "review_id", "left")
+    found = (joined.select("overall", "predicted", words.alias("_words"))
+             .select("overall", "predicted", F.explode_outer(F.array_distinct(F.flatten(F.transform("_words", with_pairs)))).alias("phrase"))
+             .filter(F.col("phrase").isNotNull()))
+    return (found.groupBy("phrase")
+            .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("overall").alias("mean_overall"), F.avg("predicted").alias("mean_predicted"))
+            .filter(F.col("n_reviews") >= min_reviews)
+            .select("phrase", F.when(F.contains("phrase", F.lit(" ")), 2).otherwise(1).alias("n_words"), "n_reviews",
+                    "mean_overall", "mean_predicted"))

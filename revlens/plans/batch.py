@@ -336,6 +336,18 @@ def product_rating_trend(spark: SparkSession, base: str, code: str = "np") -> Da
     return evaluation.product_rating_trend(rated)
 
 
+def reception_shifts(spark: SparkSession, base: str, min_side: int = 10) -> DataFrame:
+    """When each product's stars changed most, and whether its texts changed with them."""
+    rated = _ratings_all(spark, base, keep=("asin", "overall", "unixReviewTime")).withColumnRenamed("np", "predicted")
+    return products.reception_shifts(rated, min_side)
+
+
+def misjudged_phrases(spark: SparkSession, base: str, min_reviews: int = 20) -> DataFrame:
+    """Words and word pairs beside the stars and the text ratings of their reviews, to guide new lexicon entries."""
+    rated = ratings.rate_reviews(_ratings_all(spark, base))
+    return text.misjudged_phrases(_cleaned(spark, base), rated, min_reviews)
+
+
 # ----------------------------------------------------------------------------- raw deliveries
 
 def land_review_files_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -24,7 +24,8 @@ ORDERED = {"yearly_review_volume"}
 CORE = ["clean_reviews", "review_sentences", "sentence_tokens", "sentence_sentiment", "review_ratings_all",
         "compare_all_strategies", "rate_and_evaluate", "compare_all_strategies_compat", "land_review_files",
         "review_line_rejects", "reviews_per_year", "latest_sentence_labels", "refresh_strategy_metrics",
-        "strategy_significance", "scoring_backlog", "copied_text_rings", "product_aspect_sentiment"]
+        "strategy_significance", "scoring_backlog", "copied_text_rings", "product_aspect_sentiment",
+        "reception_shifts", "misjudged_phrases"]
 
 
 def _check(spark, base, name):

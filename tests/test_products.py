@@ -1,5 +1,6 @@
 """Product aggregates: Bayesian ratings, sketches and independence from partitioning."""
 
+import datetime
 import math
 
 import pytest
@@ -68,3 +69,14 @@ def test_product_means_ignore_partitioning(spark, data_root):
 def test_evaluation_laws(spark, data_root):
     for r in batch.compare_all_strategies(spark, f"{data_root}/sf0.01").collect():
         assert r.rmse >= r.mae
+
+
+def test_reception_shift_by_hand(spark):
+    # Made-up reviews: A falls from 5 to 1 on its third day, its texts later; B never changes; C has too few.
+    day = 86400
+    rows = [("A", s, t, None if d is None else d * day + 5) for s, t, d in
+            [(5.0, 4.0, 0), (5.0, 4.0, 1), (1.0, 4.0, 2), (1.0, None, 2), (1.0, 1.0, 3), (1.0, 1.0, None), (1.0, 1.0, 10**12)]]
+    rows += [("B", 3.0, 3.0, d * day) for d in range(-2, 4)] + [("C", 1.0, 1.0, 0), ("C", 5.0, 5.0, day)]
+    df = spark.createDataFrame(rows, "asin string, overall double, predicted double, unixReviewTime long")
+    got = [tuple(r) for r in products.reception_shifts(df, min_side=2).collect()]
+    assert got == [("A", datetime.date(1970, 1, 3), 2, 3, 5.0, 1.0, 4.0, 2.5)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import sentences, tokens
 from revlens.operators.lexicon import clean_lexicon
-from revlens.operators.text import score_reviews, sentence_sentiment
+from revlens.operators.text import misjudged_phrases, score_reviews, sentence_sentiment
 
 # Made-up review bodies covering the splitting rules.
 TEXTS = [
@@ -97,3 +97,14 @@ def test_sentence_sentiment_labels(spark):
     rows = sentence_sentiment(score_reviews(reviews, lexicon, keep=())).orderBy("pos").collect()
     assert [(r.pos, r.n, r.score, r.label) for r in rows] == [(0, 3, 5, "Strongly Positive"), (1, 3, 3, "Neutral"),
                                                               (2, 3, 3, "Neutral")]
+
+
+def test_misjudged_phrases_by_hand(spark):
+    # Made-up reviews: pairs do not reach over a sentence's end and count once per review.
+    cleaned = spark.createDataFrame([(1, 1.0, "Not good, NOT good! Bad."), (2, 2.0, "not... good"), (3, 5.0, "good. Not")],
+                                    "review_id long, overall double, reviewText string")
+    rated = spark.createDataFrame([(1, 4.0), (2, 5.0), (3, None)], "review_id long, predicted double")
+    got = {r.phrase: tuple(r)[1:] for r in misjudged_phrases(cleaned, rated, min_reviews=2).collect()}
+    assert got == {"not": (1, 3, 8 / 3, 4.5), "good": (1, 3, 8 / 3, 4.5)}
+    pairs = {r.phrase: r.n_reviews for r in misjudged_phrases(cleaned, rated, min_reviews=1).collect() if r.n_words == 2}
+    assert pairs == {"not good": 1, "good not": 1}
