@@ -80,3 +80,14 @@ def test_group_products_link_all_tokens_of_a_group():
     n = len(found.group_ends)
     rows, columns, _ = alignment.product(alignment.group_matrix(found.groups[0], n)[0], alignment.group_matrix(found.groups[1], n)[1])
     assert list(zip(rows.tolist(), columns.tolist())) == [(0, 0), (1, 0), (2, 1), (2, 2), (3, 3), (4, 3)]
+
+
+def test_groups_are_linked_in_bounded_products(monkeypatch):
+    # Ends meet only at bytes 5 and 9: groups of 2 by 3 and of 3 by 2 tokens.
+    monkeypatch.setattr(alignment, "PRODUCTS_AT_ONCE", 4)
+    found = alignment.align(np.array([2, 3, 1, 1, 2]), np.array([1, 3, 1, 3, 1]))
+    parts = list(alignment.group_links(*found.groups, len(found.group_ends)))
+    pairs = [pair for rows, columns in parts for pair in zip(rows.tolist(), columns.tolist())]
+    own, other = (x.tolist() for x in found.groups)
+    assert pairs == [(i, j) for i, x in enumerate(own) for j, y in enumerate(other) if x == y]
+    assert max(len(rows) for rows, _ in parts) <= 4 and found.shared.tolist() == [other.count(x) for x in own]
