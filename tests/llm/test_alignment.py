@@ -6,6 +6,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from revlens.llm import alignment
 
@@ -91,3 +92,9 @@ def test_groups_are_linked_in_bounded_products(monkeypatch):
     own, other = (x.tolist() for x in found.groups)
     assert pairs == [(i, j) for i, x in enumerate(own) for j, y in enumerate(other) if x == y]
     assert max(len(rows) for rows, _ in parts) <= 4 and found.shared.tolist() == [other.count(x) for x in own]
+
+
+def test_more_blocks_make_more_tasks_and_not_larger_ones(spark):
+    docs = spark.range(80).selectExpr("id AS doc_id", "concat('Word number ', id) AS text").repartition(40)
+    found = alignment.align_corpus(docs, *paths(), block_links=1).groupBy(F.spark_partition_id()).count().collect()
+    assert len(found) > 40 // alignment.BLOCKS_IN_TASK // 2 and sum(x["count"] for x in found) == 80
