@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions.text import sentences, tokens
@@ -211,6 +213,23 @@ def _np_mae(reviews: DataFrame, lexicon_tokens: DataFrame) -> float:
     return scored.agg(F.avg(F.abs(strategy_column("np", "scores") - F.col("overall")))).first()[0]
 
 
+def _np_errors(reviews: DataFrame, lookup: DataFrame, fold: Column, kinds: int) -> dict[int, list[float]]:
+    """Mean |np rating - stars| of each fold's reviews under ``kinds`` lexicons at once.
+
+    ``lookup`` holds token and weight, an array of each fold's weights, one per
+    lexicon.  ``fold`` is a number from 0 that follows from ``review_id``.
+    """
+    from revlens.operators.text import lexicon_hits
+    own = F.get("weight", fold)
+    stars = F.first("overall", ignorenulls=True).alias("overall")
+    totals = (lexicon_hits(reviews, lookup, keep=("overall",)).groupBy("review_id", "pos")
+              .agg(stars, *(F.coalesce(F.sum(F.get(own, F.lit(k))), F.lit(0)).alias(f"_{k}") for k in range(kinds))))
+    score = [F.greatest(F.lit(1), F.least(F.lit(5), F.lit(3) + F.col(f"_{k}"))) for k in range(kinds)]
+    rated = totals.groupBy("review_id").agg(stars, *(F.avg(F.when(F.col("pos").isNotNull(), x)).alias(f"_{k}") for k, x in enumerate(score)))
+    rows = rated.groupBy(fold.alias("fold")).agg(*(F.avg(F.abs(F.col(f"_{k}") - F.col("overall"))) for k in range(kinds))).collect()
+    return {row[0]: [float("inf") if x is None else x for x in row[1:]] for row in rows}
+
+
 def learn_lexicon_weights(train: DataFrame, given: DataFrame, min_reviews: int = 5, shrink: float = 20.0,
                           folds: int = 3) -> DataFrame:
     """Integer weights -2..2 per token from the training stars, replacing or extending the given lexicon.
@@ -234,11 +253,14 @@ def learn_lexicon_weights(train: DataFrame, given: DataFrame, min_reviews: int =
                      .agg(F.count(F.lit(1)).alias("n"), F.sum("overall").alias("s")), f"{work}/tokens")
     cleaned_given = clean_lexicon(given).withColumn("weight", F.greatest(F.lit(-2), F.least(F.lit(2), F.col("weight"))))
 
+    stars = {row[0]: row[1:] for row in train.groupBy(fold).agg(F.sum("overall"), F.count("overall")).collect()}
+
     def candidate(kind: str, scale: float, left_out: int | None) -> DataFrame:
         if kind == "given":
             return cleaned_given
         seen = F.lit(True) if left_out is None else F.col("fold") != left_out
-        mean = train.filter(F.lit(True) if left_out is None else fold != left_out).agg(F.avg("overall")).first()[0]
+        total, n = (sum(x[j] or 0 for i, x in stars.items() if i != left_out) for j in (0, 1))
+        mean = total / n if n else None
         totals = counted.filter(seen).groupBy("token").agg(F.sum("n").alias("n"), F.sum("s").alias("s")).filter(F.col("n") >= min_reviews)
         shrunk = (F.col("s") + F.lit(shrink) * F.lit(mean)) / (F.col("n") + F.lit(shrink)) - F.lit(mean)
         weight = F.greatest(F.lit(-2), F.least(F.lit(2), F.round(shrunk * F.lit(scale)))).cast("int")
@@ -248,12 +270,16 @@ def learn_lexicon_weights(train: DataFrame, given: DataFrame, min_reviews: int =
         return cleaned_given.unionByName(learned.join(cleaned_given.select("token"), "token", "left_anti"))
 
     kinds = [("given", 0.0), *((kind, scale) for scale in (1.0, 2.0, 4.0) for kind in ("learned", "extended"))]
-    errors = {kind: [] for kind in kinds}
-    for i in range(folds):
-        held = train.filter(fold == i).select("review_id", "overall", "reviewText")
-        for kind in kinds:
-            error = _np_mae(held, candidate(*kind, i))
-            errors[kind].append(float("inf") if error is None else error)
+    # All candidates of all folds are looked up together, so that the texts are cut and scored once.
+    every = reduce(DataFrame.unionByName, (
+        candidate(*kind, i).select("token", F.lit(i * len(kinds) + k).alias("place"), "weight")
+        for i in range(folds) for k, kind in enumerate(kinds))).filter(F.col("weight") != 0)
+    placed = F.map_from_entries(F.collect_list(F.struct("place", F.col("weight").cast("int"))))
+    at = lambda i, k: F.coalesce(F.try_element_at("placed", F.lit(i * len(kinds) + k)), F.lit(0))
+    lookup = _stage(spark, every.groupBy("token").agg(placed.alias("placed")).select(
+        "token", F.array(*(F.array(*(at(i, k) for k in range(len(kinds)))) for i in range(folds))).alias("weight")), f"{work}/candidates")
+    found = _np_errors(train.select("review_id", "overall", "reviewText"), lookup, fold, len(kinds))
+    errors = {kind: [found[i][k] if i in found else float("inf") for i in range(folds)] for k, kind in enumerate(kinds)}
     better = [kind for kind in kinds[1:] if all(a < b for a, b in zip(errors[kind], errors[kinds[0]]))]
     best = min(better, key=lambda kind: sum(errors[kind]), default=kinds[0])
     return candidate(*best, None).filter(F.col("weight") != 0).select("token", F.col("weight").cast("int"))

@@ -40,6 +40,28 @@ def sentence_tokens(sentence_rows: DataFrame) -> DataFrame:
             .filter(F.col("tpos").isNotNull()))
 
 
+def lexicon_hits(reviews: DataFrame, lex: DataFrame, keep: Sequence[str] = (), id_col: str = "review_id",
+                 text_col: str = "reviewText") -> DataFrame:
+    """The first token of every sentence and all tokens that stand in ``lex`` (token, weight), dealt by review.
+
+    Returns ``review_id, *keep, n, _begins, pos, token, weight``; only the
+    first row of a review carries ``keep`` and its number of sentences.
+    """
+    narrow = reviews.select(F.col(id_col).alias("review_id"), *keep, F.col(text_col).alias("_text"))
+    split = narrow.select("review_id", *keep, sentences(normalized_lower(F.col("_text"))).alias("_s"))
+    by_sentence = split.select("review_id", *keep, F.size("_s").alias("n"),
+                               F.posexplode_outer("_s").alias("pos", "_sentence"))
+    by_token = by_sentence.select("review_id", *keep, "n", "pos",
+                                  F.posexplode_outer(F.regexp_extract_all("_sentence", F.lit(TOKEN_PATTERN), 0))
+                                  .alias("_k", "token"))
+    begins = F.coalesce(F.col("_k") == 0, F.lit(True))  # the first token of a sentence, or its only row
+    anchor = F.coalesce(F.col("pos") == 0, F.lit(True)) & begins
+    rows = by_token.select("review_id", *[F.when(anchor, F.col(c)).alias(c) for c in keep],
+                           F.when(anchor, F.col("n")).alias("n"), begins.alias("_begins"), "pos", "token")
+    return (rows.join(lex, on="token", how="left").filter(F.col("_begins") | F.col("weight").isNotNull())
+            .repartition("review_id"))  # serves the sums by sentence and by review
+
+
 def score_reviews(reviews: DataFrame, lexicon: DataFrame, keep: Sequence[str] = ("asin", "overall"),
                   id_col: str = "review_id", text_col: str = "reviewText",
                   lookup: DataFrame | None = None) -> DataFrame:
@@ -58,19 +80,7 @@ def score_reviews(reviews: DataFrame, lexicon: DataFrame, keep: Sequence[str] =
     """
     lex = lookup if lookup is not None else lexicon_for_lookup(lexicon)
     keep = list(keep)
-    narrow = reviews.select(F.col(id_col).alias("review_id"), *keep, F.col(text_col).alias("_text"))
-    split = narrow.select("review_id", *keep, sentences(normalized_lower(F.col("_text"))).alias("_s"))
-    by_sentence = split.select("review_id", *keep, F.size("_s").alias("n"),
-                               F.posexplode_outer("_s").alias("pos", "_sentence"))
-    by_token = by_sentence.select("review_id", *keep, "n", "pos",
-                                  F.posexplode_outer(F.regexp_extract_all("_sentence", F.lit(TOKEN_PATTERN), 0))
-                                  .alias("_k", "token"))
-    begins = F.coalesce(F.col("_k") == 0, F.lit(True))  # the first token of a sentence, or its only row
-    anchor = F.coalesce(F.col("pos") == 0, F.lit(True)) & begins
-    rows = by_token.select("review_id", *[F.when(anchor, F.col(c)).alias(c) for c in keep],
-                           F.when(anchor, F.col("n")).alias("n"), begins.alias("_begins"), "pos", "token")
-    matched = (rows.join(lex, on="token", how="left").filter(F.col("_begins") | F.col("weight").isNotNull())
-               .repartition("review_id"))  # serves both aggregations below
+    matched = lexicon_hits(reviews, lex, keep, id_col, text_col)
     kept = [F.first(c, ignorenulls=True).alias(c) for c in keep] + [F.max("n").alias("n")]
     summed = matched.groupBy("review_id", "pos").agg(*kept, F.coalesce(F.sum("weight"), F.lit(0)).alias("_total"))
     score = F.greatest(F.lit(1), F.least(F.lit(5), F.lit(3) + F.col("_total"))).cast("int")

@@ -98,3 +98,16 @@ def test_model_ratings_are_predicted_from_text(spark, data_root):
     row = found.filter("is_test").join(rated, "review_id").agg(
         F.avg(F.abs(F.col("predicted") - F.col("rating"))).alias("error"), F.avg(F.abs(F.lit(median) - F.col("rating"))).alias("baseline")).first()
     assert row.error <= 0.7 * row.baseline
+
+
+def test_lexicons_compared_together_err_as_they_do_alone(spark):
+    # Made-up reviews; some have no word, one has no sentence.
+    texts = ["good good. bad!", "bad. fine", "good", "... !", "", "fine bad bad bad. good good good"] * 5
+    reviews = spark.createDataFrame([(i, float(i % 5 + 1), x) for i, x in enumerate(texts)], "review_id long, overall double, reviewText string")
+    weights = {"good": [[1, 2], [0, 1]], "bad": [[-1, 0], [-2, -1]], "fine": [[0, 0], [0, 1]]}
+    fold = F.pmod("review_id", F.lit(2)).cast("int")
+    found = learning._np_errors(reviews, spark.createDataFrame(list(weights.items()), "token string, weight array<array<int>>"), fold, 2)
+    for i in range(2):
+        for k in range(2):
+            alone = spark.createDataFrame([(word, x[i][k]) for word, x in weights.items()], "token string, weight int")
+            assert abs(found[i][k] - learning._np_mae(reviews.filter(fold == i), alone)) < 1e-12
