@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 from revlens.session import new_work_dir
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table below the cluster's shared checkpoint folder and read it back.
 
     Later steps then neither repeat the work behind it nor depend on the
-    executors that did it.
+    executors that did it.  Spark deletes the shuffle files behind the table as
+    soon as it is written, so the steps of a job do not add up on disk.
     """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    path, conf = new_work_dir(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -83,8 +83,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much more every document reads like those labelled as good than like the whole corpus."""
     good = (spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1").select("doc_id").distinct()
             .withColumn("target", F.lit(True)))
-    docs = documents(spark, sf_dir).select("doc_id", "text")
-    return lm_scoring.score(docs, lm_scoring.train(docs.join(good, "doc_id", "left")))
+    texts = lm_scoring.gathered(documents(spark, sf_dir).select("doc_id", "text").join(good, "doc_id", "left"))
+    return lm_scoring.score(texts, lm_scoring.train(texts))
 
 
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 import math
 import os
 import random
+import tempfile
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.llm import (jaccard_join, licences, lm_scoring, merkle, mixing, neighbours, packing, sharding, token_blocks,
+from revlens.llm import (common, jaccard_join, licences, lm_scoring, merkle, mixing, neighbours, packing, sharding, token_blocks,
                          toxicity)
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te", "so") for b in ("n", "r", "sa", "vi", "p", "da")]
@@ -211,6 +213,29 @@ def test_language_models_count_every_word_and_pair(spark):
     assert found[0].score < 0 < found[1].score
 
 
+def test_language_models_take_little_more_disk_than_the_texts(spark):
+    # Made-up words, whose pairs hardly ever repeat: the costliest case for counting pairs.
+    texts = [" ".join(f"w{x}" for x in random.Random(i).choices(range(5000), k=500)) for i in range(1200)]
+    rows = spark.createDataFrame([(i, x, i % 2 == 0) for i, x in enumerate(texts)], "doc_id long, text string, target boolean")
+    models = lm_scoring.train(rows)
+    written = sum(os.path.getsize(x.removeprefix("file://")) for table in (models.words, models.pairs) for x in table.inputFiles())
+    assert models.pairs.agg(F.sum("background")).first()[0] == 600_000
+    assert written < 12 * 600_000
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    folder = Path(os.environ.get("SPARK_LOCAL_DIRS") or spark.sparkContext.getConf().get("spark.local.dir", tempfile.gettempdir()))
+    before, counts = spark.conf.get(common.FREE_SHUFFLES), spark.range(1000).groupBy((F.col("id") % 7).alias("rest")).count()
+
+    def left_by(work):
+        old = set(folder.glob("blockmgr-*/*/shuffle_*.data"))
+        return work(), set(folder.glob("blockmgr-*/*/shuffle_*.data")) - old
+
+    assert left_by(counts.collect)[1]
+    table, files = left_by(lambda: common.stored(counts, "counts"))
+    assert not files and table.count() == 7 and spark.conf.get(common.FREE_SHUFFLES) == before
+
+
 def test_fingerprints(spark):
     text = "\n".join(prose(i, 12) for i in range(40))
     rows = [(text, text), (text, text.replace("\n", "\nnew ", 1)), (text, prose(99, 300)), ("", ""), ("", "x"), (None, "")]
